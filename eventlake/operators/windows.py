@@ -36,7 +36,10 @@ def activity_sessions(df: DataFrame, group: str, ts: str, gap_minutes: int,
     2. the partial sessions, a handful per bucket, are chained per group in
        time order and merged when they lie within ``gap`` of each other.
     """
-    gap = f"{gap_minutes} minutes"
+    # Spark merges a row into a session when it lies at or before the
+    # session's end, so a gap one microsecond shorter makes "exactly the gap
+    # later" start a new session, as the rule above says.
+    gap = f"{gap_minutes * 60_000_000 - 1} microseconds"
     rows = df.where(F.col(ts).isNotNull() & F.col(group).isNotNull())
     bucket = F.floor(F.unix_micros(ts) / F.lit(bucket_minutes * 60_000_000)).alias("_bucket")
     partial = (rows.groupBy(group, bucket, F.session_window(ts, gap).alias("s"))

@@ -97,6 +97,16 @@ class Medallion:
         if name == "gold":
             return self.spark.read.parquet(st["gold"]) if st["gold"] else \
                 self.spark.createDataFrame([], GOLD_SCHEMA)
+        if name == "bronze" and st["bronze"]:
+            # Read by name into the current schema: column order as the table
+            # grew, and columns added later read null on older rows.
+            summary = read_folders(self.spark, st["schema"], _SUMMARY_SCHEMA)
+            schema = self._schema_for(schema_ops.summary_rows(summary) if summary is not None else [])
+            full = T.StructType(schema.fields + [T.StructField(RESCUE_COL, T.StringType()),
+                                                 T.StructField("source_file", T.StringType()),
+                                                 T.StructField("ingested_at", T.TimestampType()),
+                                                 T.StructField("run_id", T.LongType())])
+            return read_folders(self.spark, st["bronze"], full)
         df = read_folders(self.spark, st[name])
         if df is None:
             return self.spark.createDataFrame([], self._empty_schema(name))

@@ -51,7 +51,7 @@ def from_folder(spark: SparkSession, folder: str, landing_root: str = EVENTS_ROO
     text is split into numbered lines.  Each file is read whole by one task,
     which suits event files of up to a few hundred megabytes.
     """
-    raw = (spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(folder)
+    raw = (spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
            .select("value", F.col("_metadata.file_path").alias("file_path"),
                    F.col("_metadata.file_size").alias("file_size"),
                    F.col("_metadata.file_modification_time").alias("modified_at")))
