@@ -54,9 +54,9 @@ def _present(v: Column) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
-def _leaf(v: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(value, fits) for a scalar-typed column; ``fits`` is true for absent/null."""
-    kind = _kind(v)
+def _leaf(v: Column, dtype: T.DataType, kind: Column | None = None) -> tuple[Column, Column]:
+    """(value, fits) for a scalar-typed column, given the variant ``v`` and its kind."""
+    kind = _kind(v) if kind is None else kind
     if isinstance(dtype, T.StringType):
         ok = kind.isin("STRING", "BOOLEAN", *_NUMERIC_KINDS) | _is_decimal(kind)
         return F.when(ok, F.variant_get(v, "$", "string")), ok
@@ -84,7 +84,7 @@ def _leaf(v: Column, dtype: T.DataType) -> tuple[Column, Column]:
 
 
 def _array(v: Column, dtype: T.ArrayType) -> tuple[Column, Column]:
-    arr = _as_array(v)
+    arr = F.when(F.schema_of_variant(v).startswith("ARRAY"), _as_array(v))
     et = dtype.elementType
     if isinstance(et, (T.StructType, T.ArrayType, T.MapType)):
         value = F.try_variant_get(v, "$", dtype.simpleString())
@@ -102,60 +102,109 @@ def _array(v: Column, dtype: T.ArrayType) -> tuple[Column, Column]:
     return F.when(ok, F.transform(arr, conv)), ok
 
 
-class _Builder:
-    """Builds the typed columns and the rescue entries for one schema."""
+class _Staged:
+    """Builds the parse in stages so each lookup is computed once per line.
+
+    Stage columns: ``_m<i>`` the map of an object level, ``_f<i>`` a field's
+    variant, ``_k<i>`` the kind of a scalar field.  Later expressions refer
+    to them by name; Catalyst keeps the stages apart instead of inlining
+    (and so repeating) these non-trivial expressions.
+    """
 
     def __init__(self):
-        self.entries: list[Column] = []        # struct(k=path, v=raw) or null, one per column check
-        self.unknown_levels: list[Column] = []  # arrays of struct(k, v), one per object level
+        self.stages: list[list[tuple[str, Column]]] = []
+        self.entries: list[Column] = []
+        self.unknown_levels: list[Column] = []
+        self.n = 0
 
-    def struct_level(self, m: Column, schema: T.StructType, prefix: str, active: Column) -> list[Column]:
-        """Columns of one object level; ``m`` is its map, ``active`` gates rescue."""
+    def _name(self, prefix: str) -> str:
+        self.n += 1
+        return f"_{prefix}{self.n}"
+
+    def level(self, m: str, schema: T.StructType, prefix: str, active: Column, depth: int) -> list[Column]:
         cols = []
         for f in schema.fields:
-            v = F.try_element_at(m, F.lit(f.name))
+            fv = self._name("f")
+            self._stage(depth, fv, F.try_element_at(F.col(m), F.lit(f.name)))
+            v = F.col(fv)
             path = prefix + f.name
             if isinstance(f.dataType, T.StructType):
-                sub = _as_map(v)
-                child_cols = self.struct_level(sub, f.dataType, path + ".", active & sub.isNotNull())
-                value = F.when(sub.isNotNull(), F.struct(*child_cols))
-                ok = sub.isNotNull()
+                sub, kn = self._name("m"), self._name("k")
+                self._stage(depth + 1, kn, F.schema_of_variant(v))
+                # Cast only values that are objects: a failed cast costs far more.
+                self._stage(depth + 2, sub, F.when(F.col(kn).startswith("OBJECT"), _as_map(v)))
+                child_cols = self.level(sub, f.dataType, path + ".", active & F.col(sub).isNotNull(), depth + 3)
+                value = F.when(F.col(sub).isNotNull(), F.struct(*child_cols))
+                ok = F.col(sub).isNotNull()
             elif isinstance(f.dataType, T.ArrayType):
                 value, ok = _array(v, f.dataType)
             else:
-                value, ok = _leaf(v, f.dataType)
+                kn = self._name("k")
+                self._stage(depth + 1, kn, F.schema_of_variant(v))
+                value, ok = _leaf(v, f.dataType, F.col(kn))
             misfit = active & _present(v) & ~ok
             self.entries.append(F.when(misfit, F.struct(F.lit(path).alias("k"), F.to_json(v).alias("v"))))
             cols.append(F.when(_present(v) & ok, value).cast(f.dataType).alias(f.name))
-        known = F.array(*[F.lit(f.name) for f in schema.fields]) if schema.fields else F.array().cast("array<string>")
-        unknown = F.map_filter(m, lambda k, x: ~F.array_contains(known, k) & ~F.is_variant_null(x))
+        known = F.array(*[F.lit(f.name) for f in schema.fields]) if schema.fields else \
+            F.array().cast("array<string>")
+        unknown = F.map_filter(F.col(m), lambda k, x: ~F.array_contains(known, k) & ~F.is_variant_null(x))
         self.unknown_levels.append(
             F.when(active, F.transform(F.map_entries(unknown),
                                        lambda e: F.struct(F.concat(F.lit(prefix), e["key"]).alias("k"),
                                                           F.to_json(e["value"]).alias("v")))))
         return cols
 
+    def _stage(self, depth: int, name: str, col: Column) -> None:
+        while len(self.stages) <= depth:
+            self.stages.append([])
+        self.stages[depth].append((name, col))
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy parsing, when the input is too coarse.
+
+    Large inputs already arrive in many splits and pass through unchanged; a
+    small input with fewer partitions than the cluster has cores (one file,
+    a broadcast join's single side) is round-robin repartitioned so that
+    parsing does not run on a couple of cores.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
 
 def conform_json(df: DataFrame, schema: T.StructType, line_col: str = "line",
-                 rescue_col: str = RESCUE_COL) -> DataFrame:
+                 rescue_col: str = RESCUE_COL, barrier: bool = True) -> DataFrame:
     """Add the typed columns of ``schema`` and ``_rescued_data`` parsed from ``line_col``.
 
-    The input's other columns are kept; the parse is staged in two
-    projections so that the parsed variant is computed once per line.
+    The input's other columns are kept.
     """
-    staged = df.withColumn("_v", F.try_parse_json(F.col(line_col))).withColumn("_m", _as_map(F.col("_v")))
-    b = _Builder()
-    m = F.col("_m")
-    cols = b.struct_level(m, schema, "", m.isNotNull())
-    checks = F.filter(F.array(*b.entries), lambda x: x.isNotNull()) if b.entries else \
-        F.array().cast("array<struct<k:string,v:string>>")
-    unknown = F.flatten(F.array(*[F.coalesce(u, F.array().cast("array<struct<k:string,v:string>>"))
-                                  for u in b.unknown_levels]))
+    keep = list(df.columns)
+    staged = spread_for_cpu(df).withColumn("_v", F.try_parse_json(F.col(line_col)))
+    staged = staged.select(*keep, _as_map(F.col("_v")).alias("_m0"))
+    b = _Staged()
+    m = F.col("_m0")
+    cols = b.level("_m0", schema, "", m.isNotNull(), 0)
+    carried = keep + ["_m0"]
+    for stage in b.stages:
+        if stage:
+            staged = staged.select(*carried, *[c.alias(n) for n, c in stage])
+            carried = carried + [n for n, _ in stage]
+    empty = F.array().cast("array<struct<k:string,v:string>>")
+    checks = F.filter(F.array(*b.entries), lambda x: x.isNotNull()) if b.entries else empty
+    unknown = F.flatten(F.array(*[F.coalesce(u, empty) for u in b.unknown_levels]))
     rescued = F.concat(checks, unknown)
     rescue = (F.when(m.isNull(), F.to_json(F.create_map(F.lit("$"), F.col(line_col))))
               .when(F.size(rescued) > 0, F.to_json(F.map_from_entries(rescued))))
-    keep = [c for c in df.columns]
-    return staged.select(*keep, *cols, rescue.alias(rescue_col))
+    if not barrier:
+        return staged.select(*keep, *cols, rescue.alias(rescue_col))
+    # The typed columns leave through a one-row generator: a filter on them
+    # (say, on the rescue column) then stays above it instead of being pushed
+    # below the stages with every staged lookup inlined into the condition.
+    return staged.select(*keep, F.inline(F.array(F.struct(*cols, rescue.alias(rescue_col)))))
 
 
 def rescued_paths(rescue: Column) -> Column:

@@ -26,49 +26,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_DEPTH = 8
+from eventlake.functions.json_conform import spread_for_cpu
+
+MAX_DEPTH = 6
 _ARRAY_MARK = "[]"
 
 
-def _kind_of(v: Column) -> Column:
-    s = F.schema_of_variant(v)
-    return (F.when(F.is_variant_null(v), F.lit("null"))
+def _kind_from_schema(s: Column) -> Column:
+    """Kind of a JSON value from its ``schema_of_variant`` text."""
+    return (F.when(s == "VOID", F.lit("null"))
             .when(s.startswith("OBJECT"), F.lit("obj"))
             .when(s.startswith("ARRAY"), F.lit("arr"))
             .when(s == "STRING", F.lit("str"))
             .when(s == "BIGINT", F.lit("int"))
             .when(s == "BOOLEAN", F.lit("bool"))
-            .when(s.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("int"))
+            .when(s.startswith("DECIMAL") & s.endswith(",0)"), F.lit("int"))
             .otherwise(F.lit("frac")))
 
 
-def field_entries(df: DataFrame, line_col: str = "line") -> Column:
-    """Array of struct(path, kind) for every field of a line that is one object.
+def _entry(path: Column, v: Column) -> Column:
+    return F.struct(path.alias("p"), v.alias("v"), F.schema_of_variant(v).alias("s"))
+
+
+def _children(x):
+    # Casts are attempted only on values known to be objects or arrays: a
+    # failed cast is far more expensive than reading the kind.
+    obj = F.when(x["s"].startswith("OBJECT"), F.try_variant_get(x["v"], "$", "map<string,variant>"))
+    arr = F.when(x["s"].startswith("ARRAY"), F.try_variant_get(x["v"], "$", "array<variant>"))
+    from_obj = F.transform(F.map_entries(F.coalesce(obj, F.create_map().cast("map<string,variant>"))),
+                           lambda e: _entry(F.concat(x["p"], F.lit("."), e["key"]), e["value"]))
+    from_arr = F.transform(F.coalesce(arr, F.array().cast("array<variant>")),
+                           lambda e: _entry(F.concat(x["p"], F.lit(_ARRAY_MARK)), e))
+    return F.concat(from_obj, from_arr)
+
+
+def with_field_entries(df: DataFrame, line_col: str = "line", out: str = "_entries") -> DataFrame:
+    """Add ``out``: array of struct(path, kind) for every field of a line that is one object.
 
     Children of objects get ``parent.child``; elements of arrays get
-    ``parent[]``.  The result is null for a line that is not one object.
+    ``parent[]``.  Null for a line that is not one object.  Each nesting
+    level is its own projection over the previous level's column, so every
+    level is computed once.
     """
+    keep = list(df.columns)
     m0 = F.try_variant_get(F.try_parse_json(F.col(line_col)), "$", "map<string,variant>")
-    level = F.transform(F.map_entries(m0), lambda e: F.struct(e["key"].alias("p"), e["value"].alias("v")))
-    levels = [level]
-    for _ in range(MAX_DEPTH - 1):
-        prev = levels[-1]
-
-        def children(x):
-            obj = F.try_variant_get(x["v"], "$", "map<string,variant>")
-            arr = F.try_variant_get(x["v"], "$", "array<variant>")
-            from_obj = F.transform(F.map_entries(F.coalesce(obj, F.create_map().cast("map<string,variant>"))),
-                                   lambda e: F.struct(F.concat(x["p"], F.lit("."), e["key"]).alias("p"),
-                                                      e["value"].alias("v")))
-            from_arr = F.transform(F.coalesce(arr, F.array().cast("array<variant>")),
-                                   lambda e: F.struct(F.concat(x["p"], F.lit(_ARRAY_MARK)).alias("p"),
-                                                      e.alias("v")))
-            return F.concat(from_obj, from_arr)
-
-        levels.append(F.flatten(F.transform(prev, children)))
-    everything = F.concat(*levels)
-    return F.when(m0.isNotNull(), F.transform(everything, lambda x: F.struct(x["p"].alias("path"),
-                                                                             _kind_of(x["v"]).alias("kind"))))
+    cur = df.select(*keep, F.transform(F.map_entries(m0), lambda e: _entry(e["key"], e["value"])).alias("_l0"))
+    names = ["_l0"]
+    for i in range(1, MAX_DEPTH):
+        cur = cur.select(*keep, *names, F.flatten(F.transform(F.col(names[-1]), _children)).alias(f"_l{i}"))
+        names.append(f"_l{i}")
+    everything = F.concat(*[F.col(n) for n in names])
+    entries = F.when(F.col("_l0").isNotNull(),
+                     F.transform(everything, lambda x: F.struct(x["p"].alias("path"),
+                                                                _kind_from_schema(x["s"]).alias("kind"))))
+    return cur.select(*keep, entries.alias(out))
 
 
 def path_kinds(lines: DataFrame, line_col: str = "line", by: list[str] | None = None,
@@ -77,9 +88,15 @@ def path_kinds(lines: DataFrame, line_col: str = "line", by: list[str] | None =
 
     ``order`` columns, if given, yield ``first_seen`` - the smallest struct of
     them among lines holding the path - to order new columns by appearance.
+    The per-line entries are pre-aggregated on the map side, so only one row
+    per (path, group) and partition is shuffled.
     """
     by = list(by or [])
-    base = lines.select(*by, *(order or []), F.explode(field_entries(lines, line_col)).alias("e"))
+    src = spread_for_cpu(lines.select(*by, *(order or []), line_col))
+    # explode_outer: plain explode would make Spark infer a non-empty filter
+    # and push it, with the whole parse inlined, below the staged levels.
+    base = (with_field_entries(src, line_col).select(*by, *(order or []), F.explode_outer("_entries").alias("e"))
+            .where(F.col("e").isNotNull()))
     aggs = [F.collect_set(F.col("e.kind")).alias("kinds"), F.count(F.lit(1)).alias("occurrences")]
     if order:
         aggs.append(F.min(F.struct(*order)).alias("first_seen"))
