@@ -5,7 +5,8 @@ Components in MapReduce and Beyond", SoCC 2014) turn every component into a
 star centred on its smallest node in O(log^2 n) rounds.  Each round is a
 keyed ``min`` aggregation plus a join, so a node of huge degree is reduced on
 the map side rather than collected into one task.  Lineage is cut after each
-round with ``checkpoint()`` into the session's checkpoint folder.
+round by writing the edge set to a table under the session's shared
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.session import shared_dir
+from eventlake.session import new_work_dir
 
 
 def _both_ways(e: DataFrame) -> DataFrame:
@@ -41,6 +42,18 @@ def _normalise(e: DataFrame) -> DataFrame:
             .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
 
 
+def _fingerprint(e: DataFrame) -> tuple:
+    """Count and two order-free hash sums of an edge set (one small aggregate).
+
+    The star rounds only ever shrink or re-point edges; an unchanged
+    fingerprint between rounds means the edge set reached its fixed point.
+    """
+    r = e.agg(F.count(F.lit(1)).alias("n"),
+              F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h1"),
+              F.sum(F.hash("v", "u").cast("decimal(38,0)")).alias("h2")).first()
+    return (r.n, r.h1, r.h2)
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Map each node that has an edge to its component's smallest node.
 
@@ -49,14 +62,24 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     more nodes (the root maps to itself).
     """
     spark = edges.sparkSession
-    shared_dir(spark)
-    e = _normalise(edges).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _normalise(_small_star(_normalise(_large_star(e)))).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+    work = new_work_dir(spark, "components")
+
+    def materialise(df: DataFrame, i: int) -> DataFrame:
+        # A written table in the shared folder cuts the lineage; unlike an
+        # RDD checkpoint it computes the round only once.
+        path = f"{work}/round={i:03d}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    e = materialise(_normalise(edges), 0)
+    seen = _fingerprint(e)
+    for i in range(1, max_rounds + 1):
+        nxt = materialise(_normalise(_small_star(_normalise(_large_star(e)))), i)
+        now = _fingerprint(nxt)
         e = nxt
-        if changed == 0:
+        if now == seen:
             break
+        seen = now
     else:
         raise RuntimeError("connected components did not converge")
     # After convergence every edge is (node, root) with root the component minimum.

@@ -64,5 +64,7 @@ def reference_queries() -> dict[str, str]:
     out["medallion_restart_resume"] = load("medallion_gold_after_all_runs")
     out["medallion_full_rebuild"] = load("medallion_gold_full_rebuild")
     out["bronze_silver_reconciliation"] = load("reconciliation_by_run")
+    out["ingest_json_lines"] = load("frozen_landing_rows")
+    out["rescue_misfit_fields"] = load("misfit_paths_per_line")
     out.update(quality_reports())
     return out
