@@ -6,7 +6,7 @@ so a retried refresh rewrites the same output), and only then appends a
 commit record that lists the folders of every table.  Readers take the
 latest commit, so they see a refresh either completely or not at all, and a
 crash between the write and the commit leaves the previous state intact.
-The commit log is one small Parquet file per refresh.
+The commit log is one small JSON file per refresh.
 """
 
 from __future__ import annotations
@@ -14,15 +14,8 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("last_run_id", T.LongType()),
-    T.StructField("manifest", T.StringType()),
-])
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, checked through Hadoop's file system API."""
@@ -33,25 +26,47 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class CommitLog:
-    """Manifest of committed table folders, one record per refresh."""
+    """Manifest of committed table folders, one small JSON file per refresh.
+
+    Commit files are written through the Hadoop file system API (no Spark
+    job): first under a temporary name, then renamed into place, so a reader
+    sees a commit whole or not at all.  The latest commit is the one with the
+    highest number.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = f"{root}/_commits"
+        jvm = spark.sparkContext._jvm
+        self._jvm = jvm
+        self._dir = jvm.org.apache.hadoop.fs.Path(self.path)
+        self._fs = self._dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def latest(self) -> dict | None:
-        if not path_exists(self.spark, self.path):
+        if not self._fs.exists(self._dir):
             return None
-        row = (self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path)
-               .orderBy(F.desc("batch_id")).limit(1).collect())
-        if not row:
+        names = [st.getPath().getName() for st in self._fs.listStatus(self._dir)]
+        done = sorted(n for n in names if n.endswith(".json"))
+        if not done:
             return None
-        r = row[0]
-        return {"batch_id": r.batch_id, "last_run_id": r.last_run_id, **json.loads(r.manifest)}
-
-    def commit(self, batch_id: int, last_run_id: int, manifest: dict) -> None:
-        df = self.spark.createDataFrame([(batch_id, last_run_id, json.dumps(manifest))], COMMIT_SCHEMA)
-        df.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:08d}")
+        stream = self._fs.open(self._jvm.org.apache.hadoop.fs.Path(self._dir, done[-1]))
+        try:
+            text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def commit(self, batch_id: int, last_run_id: int | None, manifest: dict) -> None:
+        record = {"batch_id": batch_id, "last_run_id": last_run_id, **manifest}
+        name = f"{batch_id:012d}.json"
+        tmp = self._jvm.org.apache.hadoop.fs.Path(self._dir, f".{name}.tmp")
+        out = self._fs.create(tmp, True)
+        try:
+            out.write(bytearray(json.dumps(record).encode("utf-8")))
+        finally:
+            out.close()
+        if not self._fs.rename(tmp, self._jvm.org.apache.hadoop.fs.Path(self._dir, name)):
+            raise RuntimeError(f"could not commit {name} under {self.path}")
 
 
 def write_folder(df: DataFrame, path: str, files: int | None = None) -> str:
