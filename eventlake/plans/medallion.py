@@ -182,7 +182,11 @@ class Medallion:
         firsts = first_per_key(keyed, "event_id", ["ingested_at"], ["payload", "source_file", "run_id"])
         stored = read_folders(self.spark, st["silver"])
         if stored is not None:
-            firsts = firsts.join(stored.select("event_id"), "event_id", "left_anti")
+            # The stored keys are probed with this refresh's keys (the small,
+            # broadcastable side) instead of shuffling every stored key each
+            # refresh; only the few matches meet the new keys again.
+            known = stored.select("event_id").join(firsts.select("event_id"), "event_id", "left_semi")
+            firsts = firsts.join(known, "event_id", "left_anti")
         silver_path = write_folder(
             firsts.select("event_id", "payload", "source_file", F.col("ingested_at").alias("processed_at")),
             f"{self.root}/silver/{tag}")
