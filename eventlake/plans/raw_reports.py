@@ -48,22 +48,22 @@ def silver_events_skip_keyless(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Daily counts of clean events by UTC processing date."""
-    return clean_plans.gold(clean_plans.clean_first_seen(raw_events(spark, root)))
+    return clean_plans.gold(clean_plans.clean_key_times(raw_events(spark, root)))
 
 
 def gold_daily_counts_ordered(spark: SparkSession, root: str) -> DataFrame:
     """Daily counts in chronological order."""
-    return clean_plans.gold_ordered(clean_plans.clean_first_seen(raw_events(spark, root)))
+    return clean_plans.gold_ordered(clean_plans.clean_key_times(raw_events(spark, root)))
 
 
 def daily_counts_in_zone(spark: SparkSession, root: str, zone: str = "America/Los_Angeles") -> DataFrame:
     """Daily counts of clean events with day boundaries in a reporting zone."""
-    return clean_plans.gold(clean_plans.clean_first_seen(raw_events(spark, root)), zone=zone)
+    return clean_plans.gold(clean_plans.clean_key_times(raw_events(spark, root)), zone=zone)
 
 
 def gold_from_latest_wins(spark: SparkSession, root: str) -> DataFrame:
     """Daily counts over a clean table in which each key's latest load wins."""
-    return clean_plans.gold(clean_plans.clean_latest_wins(raw_events(spark, root)))
+    return clean_plans.gold(clean_plans.clean_key_times(raw_events(spark, root), latest=True))
 
 
 def merge_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +73,7 @@ def merge_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_gold_counts(spark: SparkSession, root: str) -> DataFrame:
     """Daily counts that the incremental gold job holds after the last load."""
-    return clean_plans.gold(clean_plans.clean_first_seen(raw_events(spark, root)))
+    return clean_plans.gold(clean_plans.clean_key_times(raw_events(spark, root)))
 
 
 def silver_partitioned_by_date(spark: SparkSession, root: str) -> DataFrame:
