@@ -89,6 +89,20 @@ def medallion_invariant_checks(spark: SparkSession, root: str) -> DataFrame:
                                  "check_name string, expected bigint, actual bigint, holds boolean")
 
 
+def refresh_metrics_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """The per-run counts a refresh stores beside its tables, after a full cycle.
+
+    One row per scheduled run: raw rows appended, keyless rows set aside, new
+    clean keys, and for every enabled raw-layer rule the rows that passed it
+    (``passed__<rule>``); runs that read nothing show zeros.
+    """
+    m = _pipeline(spark, root, new_work_dir(spark, "medallion_metrics"))
+    m.refresh(read_table(spark, root, "refresh_runs"))
+    metrics = m.table("metrics")
+    first = ["run_id", "bronze_rows", "keyless_rows", "new_keys"]
+    return metrics.select(*first, *sorted(c for c in metrics.columns if c not in first))
+
+
 def bronze_silver_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per run: raw rows, keyless rows set aside, new clean keys and repeats."""
     b = bronze_rows(spark, root, keep_lineage=True).select(

@@ -109,3 +109,14 @@ def test_silver_partitioned_reads_prune_folders(spark, small_dir):
     plan = df.where(F.col("event_date") == day)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert df.count() == raw_reports.silver_events_skip_keyless(spark, small_dir).count()
+
+
+def test_refresh_metrics_agree_with_reconciliation(spark, small_dir):
+    stored = {r.run_id: r for r in refresh_jobs.refresh_metrics_by_run(spark, small_dir).collect()}
+    recon = {r.run_id: r for r in refresh_jobs.bronze_silver_reconciliation(spark, small_dir).collect()}
+    valid = {r.run_id: r for r in bronze.bronze_valid_json_metrics(spark, small_dir).collect()}
+    assert stored.keys() == recon.keys()
+    for run, r in recon.items():
+        s = stored[run]
+        assert (s.bronze_rows, s.keyless_rows, s.new_keys) == (r.bronze_rows, r.keyless_rows, r.new_keys)
+        assert s["passed__valid_json"] == valid[run].passed
