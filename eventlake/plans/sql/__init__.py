@@ -66,5 +66,10 @@ def reference_queries() -> dict[str, str]:
     out["bronze_silver_reconciliation"] = load("reconciliation_by_run")
     out["ingest_json_lines"] = load("frozen_landing_rows")
     out["rescue_misfit_fields"] = load("misfit_paths_per_line")
+    out["ingest_multiline_objects"] = load("multiline_object_rows")
+    out["ingest_all_roots"] = (
+        f"SELECT *, 'events' AS landing_root FROM ({load('frozen_landing_rows')})\nUNION ALL\n"
+        f"SELECT *, 'objects' AS landing_root FROM ({load('multiline_object_rows')})")
+    out["schema_drift_by_run"] = load("field_first_run_two_levels")
     out.update(quality_reports())
     return out
