@@ -71,5 +71,6 @@ def reference_queries() -> dict[str, str]:
         f"SELECT *, 'events' AS landing_root FROM ({load('frozen_landing_rows')})\nUNION ALL\n"
         f"SELECT *, 'objects' AS landing_root FROM ({load('multiline_object_rows')})")
     out["schema_drift_by_run"] = load("field_first_run_two_levels")
+    out["infer_event_schema"] = load("inferred_leaf_types_two_levels")
     out.update(quality_reports())
     return out
