@@ -72,5 +72,6 @@ def reference_queries() -> dict[str, str]:
         f"SELECT *, 'objects' AS landing_root FROM ({load('multiline_object_rows')})")
     out["schema_drift_by_run"] = load("field_first_run_two_levels")
     out["infer_event_schema"] = load("inferred_leaf_types_two_levels")
+    out["infer_schema_with_hints"] = load("inferred_leaf_types_with_hints")
     out.update(quality_reports())
     return out
