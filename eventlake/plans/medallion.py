@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.functions.json_conform import RESCUE_COL, is_blank
+from eventlake.functions.json_conform import RESCUE_COL
 from eventlake.functions.keys import resolve_key
 from eventlake.functions.timeutil import utc_date
 from eventlake.operators import schema as schema_ops
@@ -231,7 +231,3 @@ class Medallion:
         manifest[table] = [path]
         self.log.commit(batch, st["last_run_id"], manifest)
 
-
-def lines_of(landing: L.Landing, plan: DataFrame) -> DataFrame:
-    """Non-blank lines of planned files (used by checks)."""
-    return landing.lines.join(plan.select("file_id"), "file_id").where(~is_blank(F.col("line")))
