@@ -120,3 +120,12 @@ def test_refresh_metrics_agree_with_reconciliation(spark, small_dir):
         s = stored[run]
         assert (s.bronze_rows, s.keyless_rows, s.new_keys) == (r.bronze_rows, r.keyless_rows, r.new_keys)
         assert s["passed__valid_json"] == valid[run].passed
+
+
+def test_strict_clean_layer_keeps_loads_before_first_keyless(spark, small_dir, con):
+    got = {r.event_id: norm(r.processed_at) for r in raw_reports.silver_events(spark, small_dir).collect()}
+    want = con.sql("""
+        WITH stop AS (SELECT min(ingested_at) AS t FROM raw_events WHERE coalesce(event_id, id) IS NULL)
+        SELECT coalesce(event_id, id), min(ingested_at) FROM raw_events, stop
+        WHERE coalesce(event_id, id) IS NOT NULL AND (stop.t IS NULL OR ingested_at < stop.t) GROUP BY 1""").fetchall()
+    assert got == {k: norm(v) for k, v in want}
