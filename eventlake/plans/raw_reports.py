@@ -127,18 +127,29 @@ def top_redelivered_keys(spark: SparkSession, root: str, n: int = 20) -> DataFra
 
 
 def file_redelivery_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Per landing file: keyless rows, rows whose key an earlier load delivered, new rows."""
-    raw = raw_events(spark, root).where(F.col("_metadata").isNotNull())
-    allrows = raw_events(spark, root).select(_key().alias("k"), "ingested_at")
-    first = allrows.where(F.col("k").isNotNull()).groupBy("k").agg(F.min("ingested_at").alias("first_at"))
-    rows = raw.select(F.col("_metadata.file_path").alias("source_file"), _key().alias("k"), "ingested_at")
-    j = rows.join(first, "k", "left")
+    """Per landing file: keyless rows, rows whose key an earlier load delivered, new rows.
+
+    Rows are first counted per (file, key, load), so a key repeated in
+    thousands of rows reaches the join with its first load as a handful of
+    pre-aggregated rows instead of one per delivery.
+    """
+    raw = raw_events(spark, root)
+    first = (raw.select(_key().alias("k"), "ingested_at").where(F.col("k").isNotNull())
+             .groupBy("k").agg(F.min("ingested_at").alias("first_at")))
+    pre = (raw.where(F.col("_metadata").isNotNull())
+           .groupBy(F.col("_metadata.file_path").alias("source_file"), _key().alias("k"), "ingested_at")
+           .agg(F.count(F.lit(1)).alias("n")))
+    j = pre.join(first, "k", "left")
     known = F.col("k").isNotNull() & (F.col("first_at") < F.col("ingested_at"))
+
+    def rows_where(cond):
+        return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0))).cast("bigint")
+
     return (j.groupBy("source_file")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_if(F.col("k").isNull()).alias("keyless_rows"),
-                 F.count_if(known).alias("known_key_rows"),
-                 F.count_if(F.col("k").isNotNull() & ~known).alias("new_key_rows")))
+            .agg(F.sum("n").cast("bigint").alias("rows"),
+                 rows_where(F.col("k").isNull()).alias("keyless_rows"),
+                 rows_where(known).alias("known_key_rows"),
+                 rows_where(F.col("k").isNotNull() & ~known).alias("new_key_rows")))
 
 
 def value_stats_by_source(spark: SparkSession, root: str) -> DataFrame:
