@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.session import new_work_dir
+from eventlake.session import stored
 
 
 def _both_ways(e: DataFrame) -> DataFrame:
@@ -54,34 +54,20 @@ def _fingerprint(e: DataFrame) -> tuple:
     return (r.n, r.h1, r.h2)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map each node that has an edge to its component's smallest node.
 
     ``edges`` has string (or orderable) columns ``u`` and ``v``; self loops are
     ignored.  Returns ``node, root`` for every node in a component of two or
-    more nodes (the root maps to itself).
+    more nodes (the root maps to itself).  Rounds go on until the edge set
+    stops changing.
     """
-    spark = edges.sparkSession
-    work = new_work_dir(spark, "components")
-
-    def materialise(df: DataFrame, i: int) -> DataFrame:
-        # A written table in the shared folder cuts the lineage; unlike an
-        # RDD checkpoint it computes the round only once.
-        path = f"{work}/round={i:03d}"
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-
-    e = materialise(_normalise(edges), 0)
-    seen = _fingerprint(e)
-    for i in range(1, max_rounds + 1):
-        nxt = materialise(_normalise(_small_star(_normalise(_large_star(e)))), i)
-        now = _fingerprint(nxt)
-        e = nxt
-        if now == seen:
-            break
+    # A written table in the shared folder cuts the lineage; unlike an RDD
+    # checkpoint it computes the round only once.
+    e, seen = stored(_normalise(edges), "components"), None
+    while (now := _fingerprint(e)) != seen:
         seen = now
-    else:
-        raise RuntimeError("connected components did not converge")
+        e = stored(_normalise(_small_star(_normalise(_large_star(e)))), "components")
     # After convergence every edge is (node, root) with root the component minimum.
     members = e.select(F.col("u").alias("node"), F.col("v").alias("root"))
     roots = e.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of this library is written for.  Adaptive execution lets
 # Spark coalesce small shuffles, split skewed partitions and switch to
@@ -62,9 +61,16 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder under the shared folder for one job run."""
-    base = shared_dir(spark)
-    path = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A fresh, uniquely named path under the shared folder for one job run; Spark's writers create it."""
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it back.
+
+    The result no longer depends on the executors that computed it, and later
+    jobs over it don't repeat the work.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
