@@ -186,14 +186,15 @@ def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY, keep_ids
         df.withColumn("open", F.col("sequence_id").isNull()).write.partitionBy("open").parquet(f"{root}/{level}")
         return spark.read.schema(T.StructType([*PIECES, T.StructField("open", T.BooleanType())])).parquet(f"{root}/{level}")
 
-    done, level = [], 0
+    done, level, tasks = [], 0, 1 << 40
     table = save(docs.select("doc_id", "text").mapInArrow(first, PIECES), 0)
     while True:
         done.append(table.where(~F.col("open")).drop("open"))
         left = table.where("open").drop("open")
-        tasks = -(-left.count() // GATHERED)
-        if not tasks:
+        pieces = left.count()
+        if not pieces:
             break
+        tasks = min(-(-pieces // GATHERED), max(1, tasks // 2))  # fewer each time
         level += 1
         table = save(left.coalesce(tasks).mapInArrow(further(level, tasks == 1), PIECES), level)
     out = done[0]

@@ -55,14 +55,14 @@ def random_windows(run: str, least: float) -> Iterator[tuple[int, int]]:
     total, most = 0.0, (math.log2(WINDOW) - least) * WINDOW
     start = end = -1
     for i, c in enumerate(run):
-        n = counts.get(c, 0)
-        counts[c] = n + 1
-        total += _PART[n + 1] - _PART[n]
         if i >= WINDOW:
             old = run[i - WINDOW]
             n = counts[old]
             counts[old] = n - 1
             total += _PART[n - 1] - _PART[n]
+        n = counts.get(c, 0)
+        counts[c] = n + 1
+        total += _PART[n + 1] - _PART[n]
         if i >= WINDOW - 1 and total <= most + 1e-9:
             at = i - WINDOW + 1
             if at > end:
