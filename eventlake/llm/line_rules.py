@@ -76,8 +76,11 @@ def apply_line_rules(docs: DataFrame) -> DataFrame:
         F.array_join(F.filter("lines", keeps_line), "\n").alias("clean_text"))
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * int(MOST_REPEATED * 100))
     left = F.regexp_count("clean_text", F.lit(WORD))
-    return df.withColumn("base_failed", failed).withColumn(
+    df = df.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (left >= F.col("n_words") * LEAST_LEFT)).drop("text")
+    # A generator of one row keeps later filters on these columns from being moved below the steps above, where
+    # every use of a column would compute it anew.
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def line_rules_report(docs: DataFrame) -> DataFrame:

@@ -51,11 +51,17 @@ def test_clusters(spark, monkeypatch):
 
 
 def test_recall(spark):
-    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "embeddings.parquet"))
-    want = expected([(r["vec_id"], r["embedding"], r["label"]) for r in table.collect()])
+    """The small table, with a slightly moved copy of every tenth vector."""
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "embeddings.parquet")).select(
+        "vec_id", "embedding", "label")
+    rng = np.random.default_rng(2)
+    rows = [tuple(r) for r in table.collect()]
+    rows += [(100_000 + i, (np.array(v) + 0.01 * rng.standard_normal(len(v))).tolist(), k) for i, v, k in rows if i % 10 == 0]
+    table = spark.createDataFrame(rows, VECTOR)
+    want = expected([tuple(r) for r in table.collect()])
     got = {r["vec_id"]: r["n_links"] for r in neighbours.near_vector_groups(table).collect()}
     links = sum(n for n, _ in want.values())
-    assert links and all(got[i] <= n for i, (n, _) in want.items()) and sum(got.values()) >= 0.95 * links
+    assert links >= 80 and all(got[i] <= n for i, (n, _) in want.items()) and sum(got.values()) >= 0.95 * links
 
 
 def test_empty(spark):
