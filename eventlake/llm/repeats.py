@@ -38,6 +38,8 @@ LEAST = 13
 GROUP = 4_000_000
 # Text, in bytes, by which frequent prefixes are found.  It decides only how the work is dealt out.
 SAMPLED = 4_000_000
+# Text, in bytes, of the documents that are cleaned together.
+BLOCK = 8_000_000
 
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
@@ -66,6 +68,11 @@ def prefix_codes(codes: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def _blocks(ids: np.ndarray, blocks: int) -> np.ndarray:
+    """The block of documents that each ``doc_id`` belongs to."""
+    return (_mix(ids.astype(np.int64).view(np.uint64), _B) % np.uint64(blocks)).astype(np.int32)
+
+
 def frequent_prefixes(texts: list[str], most: float, least: int = LEAST) -> list[np.ndarray]:
     """By length from one word to ``least``: the prefixes with more than the share ``most`` of all suffixes.
 
@@ -83,9 +90,13 @@ def frequent_prefixes(texts: list[str], most: float, least: int = LEAST) -> list
     return found
 
 
-def repeated_passages(docs: DataFrame, least: int = LEAST, group: int = GROUP) -> DataFrame:
-    """Per document (``doc_id``) with repeats: arrays of the codes of passages that a smaller document has too."""
-    size = docs.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
+def repeated_passages(docs: DataFrame, size: int, blocks: int, least: int = LEAST, group: int = GROUP) -> DataFrame:
+    """The codes of passages that a smaller document has too, by the document that repeats them.
+
+    A row holds what one subtree found for one of the ``blocks`` of documents:
+    their ``docs``, how many ``counts`` of codes each has, and all ``codes``.
+    ``size`` is the number of bytes of all texts.
+    """
     picked = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(min(1.0, SAMPLED / max(size, 1)) * (1 << 30))
     sample = [r["text"] for r in docs.where(picked & F.col("text").isNotNull()).select("text").collect()]
     words = sum(len(words_of(t)) for t in sample) / max(1, sum(len(t.encode()) for t in sample)) * size
@@ -159,14 +170,24 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, group: int = GROUP) -
         sorted_codes = codes[order]
         first = np.flatnonzero(np.concatenate(([True], sorted_codes[1:] != sorted_codes[:-1])))
         least_doc = np.repeat(np.minimum.reduceat(doc[order], first), np.diff(np.append(first, len(order))))
-        again = np.sort(order[doc[order] > least_doc])
-        at = np.searchsorted(np.cumsum(counts), again, side="right")  # the segment of its document
-        cut = np.flatnonzero(np.diff(at)) + 1
-        return pa.table({"doc_id": pa.array(ids[at[np.concatenate(([0], cut))]] if len(at) else [], pa.int64()),
-                         "codes": pa.array([c.tobytes() for c in np.split(codes[again], cut)] if len(at) else [], pa.binary())})
+        again = order[doc[order] > least_doc]
+        return _by_block(doc[again], codes[again])
 
+    def _by_block(doc: np.ndarray, codes: np.ndarray) -> pa.Table:
+        block = _blocks(doc, blocks)
+        order = np.lexsort((doc, block))
+        doc, codes, block = doc[order], codes[order], block[order]
+        rows = []
+        for part in np.split(np.arange(len(doc)), np.flatnonzero(np.diff(block)) + 1):
+            if len(part):
+                ids, counts = np.unique(doc[part], return_counts=True)
+                rows.append((block[part[0]], ids.tobytes(), counts.astype(np.int32).tobytes(), codes[part].tobytes()))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, (
+            pa.int32(), pa.binary(), pa.binary(), pa.binary()))], names=["block", "docs", "counts", "codes"])
+
+    kind = "block int, docs binary, counts binary, codes binary"
     found = docs.select("doc_id", "text").mapInArrow(deal, "group int, docs binary, counts binary, codes binary").groupBy(
-        "group").applyInArrow(subtree, "doc_id long, codes binary")
+        "group").applyInArrow(subtree, kind)
     if len(owners):
         def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = owners[:, 0].copy().view(np.uint64)
@@ -175,11 +196,9 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, group: int = GROUP) -
                     codes = np.unique(prefix_codes(word_codes(words_of(text.as_py())), least))
                     at = np.minimum(np.searchsorted(keys, codes), len(keys) - 1)
                     codes = codes[(keys[at] == codes) & (owners[at, 1] < doc)]
-                    if len(codes):
-                        yield pa.RecordBatch.from_arrays([pa.array([doc], pa.int64()), pa.array([codes.tobytes()], pa.binary())],
-                                                         names=["doc_id", "codes"])
-        found = found.union(docs.select("doc_id", "text").mapInArrow(known, "doc_id long, codes binary"))
-    return stored(found, "repeats").groupBy("doc_id").agg(F.collect_list("codes").alias("codes"))
+                    yield from _by_block(np.full(len(codes), doc, np.int64), codes).to_batches()
+        found = found.union(docs.select("doc_id", "text").mapInArrow(known, kind))
+    return stored(found, "repeats")
 
 
 def remove_repeats(docs: DataFrame, least: int = LEAST, group: int = GROUP) -> DataFrame:
@@ -188,30 +207,37 @@ def remove_repeats(docs: DataFrame, least: int = LEAST, group: int = GROUP) -> D
     A word goes if any repeated passage covers it.  Texts are compressed for the
     one time they are shuffled, to meet what was found in them.
     """
-    kind = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())])
+    size = docs.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
+    blocks = -(-size // BLOCK) or 1
 
     def shrink(texts: pa.Array) -> pa.Array:
         z = zstandard.ZstdCompressor(level=3)
         return pa.array([z.compress((t.as_py() or "").encode()) for t in texts], type=pa.binary())
 
-    def clean(texts: pa.Array, found: pa.Array) -> pa.Array:
+    def clean(texts: pa.Table, found: pa.Table) -> pa.Table:
+        read = lambda name, kind: np.frombuffer(b"".join(found[name].to_pylist()), dtype=kind)
+        doc, codes = np.repeat(read("docs", np.int64), read("counts", np.int32)), read("codes", np.uint64)
+        order = np.argsort(doc, kind="stable")
+        doc, codes = doc[order], codes[order]
         z, out = zstandard.ZstdDecompressor(), []
-        for t, parts in zip(texts, found):
-            words, parts = z.decompress(t.as_py()).split(), parts.as_py()
-            keep = words
-            if parts:
-                hit = np.isin(prefix_codes(word_codes(words), least), np.frombuffer(b"".join(parts), dtype=np.uint64))
+        for i, t in zip(texts["doc_id"].to_pylist(), texts["packed"]):
+            words = keep = z.decompress(t.as_py()).split()
+            own = codes[np.searchsorted(doc, i):np.searchsorted(doc, i, side="right")]
+            if len(own):
+                hit = np.isin(prefix_codes(word_codes(words), least), own)
                 edges = np.zeros(len(words) + 1, dtype=np.int64)
                 edges[:len(hit)] += hit
                 edges[least:least + len(hit)] -= hit
                 keep = list(compress(words, np.cumsum(edges[:-1]) == 0))
-            out.append({"n_words": len(words), "n_removed": len(words) - len(keep), "kept_text": b" ".join(keep).decode()})
-        return pa.array(out, type=kind)
-
-    packed = docs.select("doc_id", F.arrow_udf(shrink, "binary")("text").alias("packed"))
-    joined = packed.join(repeated_passages(docs, least, group), "doc_id", "left")
-    cleaned = F.arrow_udf(clean, "struct<n_words:long,n_removed:long,kept_text:string>")("packed", "codes")
-    return joined.select("doc_id", cleaned.alias("out")).select("doc_id", "out.*")
+            out.append((i, len(words), len(words) - len(keep), b" ".join(keep).decode()))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 4, (
+            pa.int64(), pa.int64(), pa.int64(), pa.string()))], names=["doc_id", "n_words", "n_removed", "kept_text"])
+
+    packed = docs.select(F.arrow_udf(lambda ids: pa.array(_blocks(ids.to_numpy(zero_copy_only=False), blocks)), "int")("doc_id").alias(
+        "block"), "doc_id", F.arrow_udf(shrink, "binary")("text").alias("packed"))
+    found = repeated_passages(docs, size, blocks, least, group)
+    return packed.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
+        clean, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
 def repeats_report(docs: DataFrame) -> DataFrame:
