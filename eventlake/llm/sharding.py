@@ -4,8 +4,8 @@ A k-d tree over metadata columns: a node is split along the dimension in which
 its rows spread widest, at the weighted median, where the weight is a row's
 size.  Two aggregations a level find the medians of all nodes together: the
 first sums the bytes of each value, the second those of the rows that share the
-median's value, by a hash that breaks the tie.  Each returns at most ``VALUES``
-or ``TIES`` sums a node to the driver, whatever the number of rows.
+median's value, by a hash that breaks the tie.  Running totals over those sums
+give the cuts, so that the driver receives one row a node and dimension.
 
 Null counts as the lowest value of a dimension.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.text import with_running_total
@@ -76,27 +76,24 @@ def kd_shards(rows: DataFrame, key: str, size: str, dims: list[str], shards: int
     level = [root] if n and shards > 1 else []
     while level:
         nodes = {x.first: x for x in level}
-        inside = table.withColumn("_node", _leaf(root)).where(F.col("_node").isin(*nodes))
-        by_value = inside.select("_node", size, F.posexplode(F.array(*(f"_dim{i}" for i in range(len(dims)))))).groupBy(
-            "_node", "pos", "col").agg(F.sum(size).alias("bytes")).collect()
-        sums: dict[int, dict[int, dict[int, int]]] = {}
-        for r in by_value:
-            sums.setdefault(r["_node"], {}).setdefault(r["pos"], {})[r["col"]] = r["bytes"]
+        # Generated, so that filters on the node aren't moved below it, each with a copy of the whole tree.
+        inside = table.select("*", F.explode(F.array(_leaf(root))).alias("_node")).where(F.col("_node").isin(*nodes))
+        of_node = lambda value: F.create_map(*(F.lit(x) for n in level for x in (n.first, value(n))))[F.col("_node")]
+        sums = inside.select("_node", size, F.posexplode(F.array(*(f"_dim{i}" for i in range(len(dims)))))).groupBy(
+            "_node", "pos", "col").agg(F.sum(size).alias("bytes"))
+        group = Window.partitionBy("_node", "pos")
+        cuts = _cuts(sums.withColumns({"goal": F.sum("bytes").over(group) * of_node(lambda n: n.leaves // 2 / n.leaves),
+                                       "wide": F.max("col").over(group) - F.min("col").over(group)}), ["_node", "pos"], "col")
         left = {}
-        for first, x in nodes.items():
-            spread = sums.get(first, {0: {0: 0}})
-            x.dim = max(spread, key=lambda d: (max(spread[d]) - min(spread[d]), -d))
-            x.value, left[first] = _cut(spread[x.dim], sum(spread[x.dim].values()) * (x.leaves // 2) / x.leaves)
-        at_cut = F.lit(False)
-        for first, x in nodes.items():
-            at_cut = at_cut | ((F.col("_node") == first) & (F.col(f"_dim{x.dim}") == x.value))
-        ties: dict[int, dict[int, int]] = {}
-        for r in inside.where(at_cut).groupBy("_node", "_tie").agg(F.sum(size).alias("bytes")).collect():
-            ties.setdefault(r["_node"], {})[r["_tie"]] = r["bytes"]
+        for r in sorted(cuts, key=lambda r: (r["wide"], -r["pos"])):  # the widest comes last
+            x = nodes[r["_node"]]
+            x.dim, x.value, left[x.first] = r["pos"], r["col"], r["left"]
+        at_cut = F.get(F.array(*(f"_dim{i}" for i in range(len(dims)))), of_node(lambda n: n.dim)) == of_node(lambda n: n.value)
+        ties = inside.where(at_cut).groupBy("_node", "_tie").agg(F.sum(size).alias("bytes"))
+        for r in _cuts(ties.withColumn("goal", of_node(lambda n: left.get(n.first, 0.0))), ["_node"], "_tie"):
+            nodes[r["_node"]].tie = r["_tie"]
         level = []
         for first, x in nodes.items():
-            if first in ties:
-                x.tie, _ = _cut(ties[first], left[first])
             half = x.leaves // 2
             x.children = Node(first, half), Node(first + half, x.leaves - half)
             level += [c for c in x.children if c.leaves > 1]
@@ -104,13 +101,10 @@ def kd_shards(rows: DataFrame, key: str, size: str, dims: list[str], shards: int
     return with_running_total(dealt.withColumn("_one", F.lit(1)), "shard", key, "_one", n, "slot").drop("_one")
 
 
-def _cut(sums: dict[int, int], goal: float) -> tuple[int, float]:
-    """The value at which the running sum passes ``goal``, and what of the goal is left there."""
-    for v in sorted(sums):
-        if sums[v] > goal:
-            return v, goal
-        goal -= sums[v]
-    return max(sums) + 1, 0.0
+def _cuts(sums: DataFrame, group: list[str], value: str) -> list[Row]:
+    """By group the value at which the running total of ``bytes`` passes ``goal``, and what of the goal is ``left`` there."""
+    before = F.sum("bytes").over(Window.partitionBy(*group).orderBy(value)) - F.col("bytes")
+    return sums.withColumn("left", F.col("goal") - before).where("left >= 0 and left < bytes").collect()
 
 
 def sharding_report(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
