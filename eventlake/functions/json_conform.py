@@ -160,20 +160,26 @@ class _Staged:
         self.stages[depth].append((name, col))
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy parsing, when the input is too coarse.
+def parse_record(line: Column) -> Column:
+    """The line as a VARIANT if it is one JSON value and nothing else, else null.
 
-    Large inputs already arrive in many splits and pass through unchanged; a
-    small input with fewer partitions than the cluster has cores (one file,
-    a broadcast join's single side) is round-robin repartitioned so that
-    parsing does not run on a couple of cores.
+    Spark's parser stops after the first value and ignores what follows.  So
+    the line is parsed as the first of two array elements, the second being
+    the line's hash: text after the value breaks the array or moves the hash.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    whole = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line).cast("string"), F.lit("]")))
+    return F.transform(F.array(whole), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "bigint") == F.xxhash64(line), F.try_variant_get(v, "$[0]", "variant")))[0]
+
+
+def _one_per_path(entries: Column) -> Column:
+    """Entries of a rescue map; values that share a path are kept together as a JSON array."""
+    paths = F.array_distinct(F.transform(entries, lambda e: e["k"]))
+    merged = F.transform(paths, lambda k: F.struct(k.alias("k"), F.transform(
+        F.filter(entries, lambda e: e["k"] == k), lambda e: e["v"]).alias("vs")))
+    return F.when(F.size(paths) == F.size(entries), entries).otherwise(F.transform(merged, lambda m: F.struct(
+        m["k"].alias("k"), F.when(F.size(m["vs"]) == 1, m["vs"][0]).otherwise(
+            F.concat(F.lit("["), F.array_join(m["vs"], ","), F.lit("]"))).alias("v"))))
 
 
 def conform_json(df: DataFrame, schema: T.StructType, line_col: str = "line",
@@ -183,7 +189,7 @@ def conform_json(df: DataFrame, schema: T.StructType, line_col: str = "line",
     The input's other columns are kept.
     """
     keep = list(df.columns)
-    staged = spread_for_cpu(df).withColumn("_v", F.try_parse_json(F.col(line_col)))
+    staged = df.withColumn("_v", parse_record(F.col(line_col)))
     staged = staged.select(*keep, _as_map(F.col("_v")).alias("_m0"))
     b = _Staged()
     m = F.col("_m0")
@@ -196,9 +202,10 @@ def conform_json(df: DataFrame, schema: T.StructType, line_col: str = "line",
     empty = F.array().cast("array<struct<k:string,v:string>>")
     checks = F.filter(F.array(*b.entries), lambda x: x.isNotNull()) if b.entries else empty
     unknown = F.flatten(F.array(*[F.coalesce(u, empty) for u in b.unknown_levels]))
-    rescued = F.concat(checks, unknown)
+    staged = staged.withColumn("_rescued", F.concat(checks, unknown))
+    rescued = F.col("_rescued")
     rescue = (F.when(m.isNull(), F.to_json(F.create_map(F.lit("$"), F.col(line_col))))
-              .when(F.size(rescued) > 0, F.to_json(F.map_from_entries(rescued))))
+              .when(F.size(rescued) > 0, F.to_json(F.map_from_entries(_one_per_path(rescued)))))
     if not barrier:
         return staged.select(*keep, *cols, rescue.alias(rescue_col))
     # The typed columns leave through a one-row generator: a filter on them

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.functions.json_conform import spread_for_cpu
+from eventlake.functions.json_conform import parse_record
 
 MAX_DEPTH = 6
 _ARRAY_MARK = "[]"
@@ -69,7 +69,7 @@ def with_field_entries(df: DataFrame, line_col: str = "line", out: str = "_entri
     level is computed once.
     """
     keep = list(df.columns)
-    m0 = F.try_variant_get(F.try_parse_json(F.col(line_col)), "$", "map<string,variant>")
+    m0 = F.try_variant_get(parse_record(F.col(line_col)), "$", "map<string,variant>")
     cur = df.select(*keep, F.transform(F.map_entries(m0), lambda e: _entry(e["key"], e["value"])).alias("_l0"))
     names = ["_l0"]
     for i in range(1, MAX_DEPTH):
@@ -92,7 +92,7 @@ def path_kinds(lines: DataFrame, line_col: str = "line", by: list[str] | None =
     per (path, group) and partition is shuffled.
     """
     by = list(by or [])
-    src = spread_for_cpu(lines.select(*by, *(order or []), line_col))
+    src = lines.select(*by, *(order or []), line_col)
     # explode_outer: plain explode would make Spark infer a non-empty filter
     # and push it, with the whole parse inlined, below the staged levels.
     base = (with_field_entries(src, line_col).select(*by, *(order or []), F.explode_outer("_entries").alias("e"))

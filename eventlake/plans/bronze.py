@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.functions.json_conform import RESCUE_COL, conform_json, is_blank, rescued_paths
+from eventlake.functions.json_conform import RESCUE_COL, conform_json, is_blank, parse_record, rescued_paths
 from eventlake.operators import schema as schema_ops
 from eventlake.sources import landing as L
 from eventlake.sources.tables import read_table
@@ -182,7 +182,7 @@ def ingest_file_audit(spark: SparkSession, root: str) -> DataFrame:
     schema = evolved_schema(all_lines.where(~is_blank(F.col("line"))), hints)
     parsed = conform_json(all_lines, schema)
     blank = is_blank(F.col("line"))
-    obj = F.try_variant_get(F.try_parse_json("line"), "$", "map<string,variant>").isNotNull()
+    obj = F.try_variant_get(parse_record(F.col("line")), "$", "map<string,variant>").isNotNull()
     per_file = parsed.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(blank).alias("blank_lines"),
         F.count_if(~blank & ~obj).alias("unparseable_rows"),

@@ -131,7 +131,8 @@ def file_texts(files: DataFrame, lines: DataFrame) -> DataFrame:
     Meant for roots of small one-object files; a file's lines are gathered by
     one task, which is bounded by the size of that one file.
     """
-    per_file = lines.groupBy("file_id").agg(F.sort_array(F.collect_list(F.struct("line_number", "line"))).alias("ls"))
+    own = lines.join(files.select("file_id").distinct(), "file_id", "left_semi")
+    per_file = own.groupBy("file_id").agg(F.sort_array(F.collect_list(F.struct("line_number", "line"))).alias("ls"))
     texts = F.transform(F.coalesce("ls", F.array()), lambda x: x["line"])
     text = (F.when(F.col("line_ending") == "crlf", F.concat(F.array_join(texts, "\r\n"), F.lit("\r\n")))
             .otherwise(F.concat(F.array_join(texts, "\n"), F.lit("\n"))))

@@ -26,6 +26,11 @@ CASES = [
     ('{"event_id":"k",', ["$"], None),
     ('[{"event_id":"l"}]', ["$"], None),
     ('{"event_id":{"nested":1}}', ["event_id"], None),
+    ('{"event_id":"m"}{"event_id":"n"}', ["$"], None),
+    ('{"event_id":"m"},{"event_id":"n"}', ["$"], None),
+    ('{"event_id":"m"} trailing', ["$"], None),
+    ('{"event_id":"m"}]', ["$"], None),
+    ('{"event_id":"o","payload.y":1,"payload":{"y":2}}', ["payload.y"], "o"),
 ]
 
 
@@ -65,3 +70,9 @@ def test_inference_rules(spark):
     hinted = dict(schema_ops.leaf_paths(schema_ops.infer_schema(
         df, hints={"h.k": T.LongType()}, keep_case=True)))
     assert hinted["h.k"] == "bigint"
+
+
+def test_values_of_one_rescued_path_stay_together(spark):
+    df = spark.createDataFrame([('{"payload.y":1,"payload":{"y":2}}',)], "line string")
+    rescued = json.loads(conform_json(df, LANDING_SCHEMA).first()._rescued_data)
+    assert sorted(json.loads(rescued["payload.y"])) == [1, 2]
