@@ -176,9 +176,13 @@ class Medallion:
         keyed = bronze_new.select(resolve_key("event_id", "id").alias("event_id"), "payload", "source_file",
                                   "ingested_at", "run_id")
         if self.on_keyless == "fail":
-            bad = keyed.where(F.col("event_id").isNull()).limit(1).count()
-            if bad:
-                raise KeylessRowsError("quality rule event_id_not_null failed: a raw row has no key")
+            bad = keyed.where(F.col("event_id").isNull()).agg(F.min("run_id")).first()[0]
+            if bad is not None:
+                # The runs before it are good: they are kept, as if each run had been refreshed by itself.
+                before = pending.where(F.col("run_id") < bad)
+                if not before.isEmpty():
+                    self.refresh(before)
+                raise KeylessRowsError(f"quality rule event_id_not_null failed: run {bad} has a row without a key")
         firsts = first_per_key(keyed, "event_id", ["ingested_at"], ["payload", "source_file", "run_id"])
         stored = read_folders(self.spark, st["silver"])
         if stored is not None:

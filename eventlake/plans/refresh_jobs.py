@@ -159,20 +159,32 @@ class Backfill:
         """Load pending batches (at most ``stop_after`` of them); returns batches loaded."""
         backlog = self._backlog()
         schema = self._schema(backlog)
-        st = self.log.latest() or {"batch_id": -1, "last_run_id": None, "bronze": []}
+        st = self.log.latest() or {"batch_id": -1, "last_run_id": -1, "bronze": []}
         total = backlog.agg(F.max("batch_no")).first()[0]
         done = 0
-        for b in range(st["batch_id"] + 1, (total if total is not None else -1) + 1):
+        for b in range(st["last_run_id"] + 1, (total if total is not None else -1) + 1):
             if stop_after is not None and done >= stop_after:
                 break
             files = backlog.where(F.col("batch_no") == b)
             rows = bronze_from_lines(L.plan_lines(files, self.landing.lines), schema)
             path = write_folder(rows, f"{self.root}/bronze/batch={b:08d}")
-            st = {"batch_id": b, "bronze": st["bronze"] + [path]}
-            self.log.commit(b, b, {"bronze": st["bronze"]})
+            st = {"batch_id": st["batch_id"] + 1, "bronze": st["bronze"] + [path]}
+            self.log.commit(st["batch_id"], b, {"bronze": st["bronze"]})
             done += 1
         return done
 
+    def compact(self) -> None:
+        """Rewrite the loaded rows into files of the usual size; loading can go on afterwards.
+
+        A commit has a number of its own and names the last batch loaded, so
+        compacting takes no batch's place.
+        """
+        st = self.log.latest()
+        if st:
+            path = write_folder(read_folders(self.spark, st["bronze"]).hint("rebalance"),
+                                f"{self.root}/bronze/compact={st['batch_id'] + 1:08d}")
+            self.log.commit(st["batch_id"] + 1, st["last_run_id"], {"bronze": [path]})
+
     def table(self) -> DataFrame:
         st = self.log.latest()
         return read_folders(self.spark, st["bronze"]) if st else None
@@ -196,9 +208,5 @@ def bronze_compaction(spark: SparkSession, root: str, files_per_batch: int = 100
             schema_ops.hints_from(read_table(spark, root, "field_hints")), files_per_batch)
     bf = Backfill(spark, table_root, *args)
     bf.run()
-    st = bf.log.latest()
-    rows = read_folders(spark, st["bronze"])
-    target_files = max(1, spark.sparkContext.defaultParallelism // 4)
-    path = write_folder(rows, f"{table_root}/bronze/compact={st['batch_id'] + 1:08d}", target_files)
-    bf.log.commit(st["batch_id"] + 1, st["batch_id"], {"bronze": [path]})
+    bf.compact()
     return bf.table()

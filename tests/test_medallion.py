@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import types as T
 
 from eventlake.plans.medallion import KeylessRowsError, Medallion
+from eventlake.plans.refresh_jobs import Backfill
 from eventlake.sources.landing import Landing, from_folder
 
 T0 = dt.datetime(2024, 1, 1, 0, 0, 0)
@@ -71,6 +72,25 @@ def test_strict_mode_fails_on_keyless(spark):
     assert m.table("silver").count() == 0
 
 
+def test_strict_mode_keeps_the_runs_before_a_keyless_row(spark):
+    files = [(1, "file:///l/events/x.jsonl", T0 + H, ['{"event_id":"a"}']),
+             (2, "file:///l/events/y.jsonl", T0 + 5 * H, ['{"event_id":"b"}', '{"payload":{"value":1}}'])]
+    m = Medallion(spark, tempfile.mkdtemp(), _landing(spark, files), HINTS, on_keyless="fail")
+    for _ in range(2):
+        with pytest.raises(KeylessRowsError):
+            m.refresh(_runs(spark, 3))
+        assert [r.event_id for r in m.table("silver").collect()] == ["a"] == [r.event_id for r in m.table("bronze").collect()]
+
+
+def test_backfill_goes_on_after_compaction(spark):
+    files = [(i, f"file:///l/events/{i}.jsonl", T0 + i * H, [f'{{"event_id":"{i}"}}']) for i in range(1, 5)]
+    job = Backfill(spark, tempfile.mkdtemp(), _landing(spark, files), _runs(spark, 3), HINTS, files_per_batch=1)
+    assert job.run(stop_after=2) == 2
+    job.compact()
+    assert job.run() == 2
+    assert sorted(r.event_id for r in job.table().collect()) == ["1", "2", "3", "4"]
+
+
 def test_empty_landing_creates_tables(spark):
     m = Medallion(spark, tempfile.mkdtemp(), _landing(spark, FILES[:0] or [(0, "p", T0 + 100 * H, [])]), HINTS)
     m.refresh(_runs(spark, 1))
