@@ -2,16 +2,20 @@
 
 Inference is one distributed pass: every line that is one JSON object is
 flattened, with higher-order functions, into (path, kind) entries for all of
-its fields down to ``MAX_DEPTH`` levels, and the entries are aggregated per
-path.  Only that per-path summary - one row per distinct field path, i.e. the
-size of the schema - reaches the driver, where the kinds are resolved into a
-``StructType``:
+its fields, and the entries are aggregated per path.  A pass reads ``LEVELS``
+levels; what is nested deeper goes through further passes.  Only that per-path
+summary - one row per distinct field path, i.e. the size of the schema -
+reaches the driver, where the kinds are resolved into a ``StructType``:
 
 * only integers give ``bigint``; integers and fractions give ``double``;
 * only booleans give ``boolean``; only objects give a struct of the children;
 * only arrays give ``array<T>``, ``T`` by the same rules over the elements;
 * anything else (a string anywhere, or kinds that disagree) gives ``string``
-  and hides the field's children; a field seen only as null is ``string``.
+  and hides the field's children.
+
+A schema for storage leaves out fields whose type isn't known yet: those seen
+only as null, as ``{}`` or as ``[]``.  They become columns with the first value
+that has a type.  A report of what was seen lists nulls as ``string``.
 
 Hints (dotted path -> Spark type) override inference; a hinted child makes
 its parent a struct whatever else the parent held.  Strings are never read
@@ -27,8 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.functions.json_conform import parse_record
+from eventlake.session import stored
 
-MAX_DEPTH = 6
+LEVELS = 6
 _ARRAY_MARK = "[]"
 
 
@@ -40,7 +45,8 @@ def _kind_from_schema(s: Column) -> Column:
             .when(s == "STRING", F.lit("str"))
             .when(s == "BIGINT", F.lit("int"))
             .when(s == "BOOLEAN", F.lit("bool"))
-            .when(s.startswith("DECIMAL") & s.endswith(",0)"), F.lit("int"))
+            # Integers of up to 18 digits are BIGINT, so a short decimal was written as a fraction, like 1.0.
+            .when(s.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), F.lit("int"))
             .otherwise(F.lit("frac")))
 
 
@@ -60,26 +66,39 @@ def _children(x):
     return F.concat(from_obj, from_arr)
 
 
-def with_field_entries(df: DataFrame, line_col: str = "line", out: str = "_entries") -> DataFrame:
-    """Add ``out``: array of struct(path, kind) for every field of a line that is one object.
+def _field_entries(values: DataFrame, keep: list[str], lines: bool) -> DataFrame:
+    """One row per field in the JSON text ``_json``, ``LEVELS`` levels deep: ``keep``, path, kind, rest.
 
-    Children of objects get ``parent.child``; elements of arrays get
-    ``parent[]``.  Null for a line that is not one object.  Each nesting
+    ``rest`` is the text of an object or array on the last level, whose own
+    fields are still to be read.  With ``lines`` a text counts only if it is
+    one object; otherwise it is such a rest, found at ``_path``.  Children of
+    objects get ``parent.child``; elements of arrays get ``parent[]``.  Each
     level is its own projection over the previous level's column, so every
     level is computed once.
     """
-    keep = list(df.columns)
-    m0 = F.try_variant_get(parse_record(F.col(line_col)), "$", "map<string,variant>")
-    cur = df.select(*keep, F.transform(F.map_entries(m0), lambda e: _entry(e["key"], e["value"])).alias("_l0"))
+    if lines:
+        fields = F.map_entries(F.try_variant_get(parse_record(F.col("_json")), "$", "map<string,variant>"))
+        top = F.transform(fields, lambda e: _entry(e["key"], e["value"]))
+    else:
+        top = F.flatten(F.transform(F.array(_entry(F.col("_path"), F.parse_json("_json"))), _children))
+    cur = values.select(*keep, top.alias("_l0"))
     names = ["_l0"]
-    for i in range(1, MAX_DEPTH):
+    for i in range(1, LEVELS):
         cur = cur.select(*keep, *names, F.flatten(F.transform(F.col(names[-1]), _children)).alias(f"_l{i}"))
         names.append(f"_l{i}")
-    everything = F.concat(*[F.col(n) for n in names])
-    entries = F.when(F.col("_l0").isNotNull(),
-                     F.transform(everything, lambda x: F.struct(x["p"].alias("path"),
-                                                                _kind_from_schema(x["s"]).alias("kind"))))
-    return cur.select(*keep, entries.alias(out))
+    no_rest = F.lit(None).cast("string")
+
+    def entries(name: str):
+        def rest(x):
+            return F.when(x["s"].startswith("OBJECT") | x["s"].startswith("ARRAY"), F.to_json(x["v"]))
+        return F.transform(F.col(name), lambda x: F.struct(
+            x["p"].alias("path"), _kind_from_schema(x["s"]).alias("kind"),
+            (rest(x) if name == names[-1] else no_rest).alias("rest")))
+
+    # explode_outer: plain explode would make Spark infer a non-empty filter
+    # and push it, with the whole parse inlined, below the staged levels.
+    return (cur.select(*keep, F.explode_outer(F.concat(*[entries(n) for n in names])).alias("e"))
+            .where(F.col("e").isNotNull()).select(*keep, "e.path", "e.kind", "e.rest"))
 
 
 def path_kinds(lines: DataFrame, line_col: str = "line", by: list[str] | None = None,
@@ -89,18 +108,25 @@ def path_kinds(lines: DataFrame, line_col: str = "line", by: list[str] | None =
     ``order`` columns, if given, yield ``first_seen`` - the smallest struct of
     them among lines holding the path - to order new columns by appearance.
     The per-line entries are pre-aggregated on the map side, so only one row
-    per (path, group) and partition is shuffled.
+    per (path, group) and partition is shuffled.  The summary is written to
+    the shared folder; fields are read however deep they are nested.
     """
     by = list(by or [])
-    src = lines.select(*by, *(order or []), line_col)
-    # explode_outer: plain explode would make Spark infer a non-empty filter
-    # and push it, with the whole parse inlined, below the staged levels.
-    base = (with_field_entries(src, line_col).select(*by, *(order or []), F.explode_outer("_entries").alias("e"))
-            .where(F.col("e").isNotNull()))
-    aggs = [F.collect_set(F.col("e.kind")).alias("kinds"), F.count(F.lit(1)).alias("occurrences")]
+    keep = list(dict.fromkeys([*by, *(order or [])]))
+    aggs = [F.collect_set("kind").alias("kinds"), F.count(F.lit(1)).alias("occurrences")]
     if order:
         aggs.append(F.min(F.struct(*order)).alias("first_seen"))
-    return base.groupBy(F.col("e.path").alias("path"), *by).agg(*aggs)
+    entries = _field_entries(lines.select(*keep, F.col(line_col).alias("_json")), keep, lines=True)
+    found = None
+    while True:
+        part = stored(entries.groupBy("path", *by).agg(*aggs, F.max(F.col("rest").isNotNull()).alias("_deeper")),
+                      "field-paths")
+        found = part if found is None else found.unionByName(part)
+        if part.where("_deeper").isEmpty():
+            return found.drop("_deeper")
+        rests = stored(entries.where(F.col("rest").isNotNull())
+                       .select(*keep, F.col("path").alias("_path"), F.col("rest").alias("_json")), "nested-values")
+        entries = _field_entries(rests, keep, lines=False)
 
 
 @dataclass
@@ -127,8 +153,11 @@ def _tree(summary: list[tuple[str, set, tuple]], hints: dict[str, T.DataType]) -
                 cur = cur.children.setdefault(_ARRAY_MARK, _Node())
         return cur
 
-    for path, kinds, order in summary:
+    # A field counts from its first value that isn't null.
+    for path, kinds, order in sorted(summary, key=lambda row: set(row[1]) <= {"null"}):
         n = node_for(path)
+        if n.kinds and set(kinds) <= {"null"}:
+            continue
         n.kinds |= set(kinds)
         n.order = min(n.order, tuple(order)) if n.order else tuple(order)
     for path, dtype in hints.items():
@@ -142,27 +171,28 @@ def _tree(summary: list[tuple[str, set, tuple]], hints: dict[str, T.DataType]) -
     return root
 
 
-def _resolve(n: _Node, keep_case: bool = False) -> T.DataType:
+def _resolve(n: _Node, report: bool = False) -> T.DataType | None:
+    """Type of a field; None while it isn't known (a ``report`` gives string, or an empty struct)."""
     if n.hint is not None:
         return n.hint
-    if n.forced_struct or (not n.kinds and any(c != _ARRAY_MARK for c in n.children)):
-        # Forced by a hinted child, or known here only as the parent of a
-        # field seen in this summary (its own kinds were settled earlier).
-        return _struct_of(n, keep_case)
     k = n.kinds - {"null"}
+    if n.forced_struct or k == {"obj"} or (not n.kinds and any(c != _ARRAY_MARK for c in n.children)):
+        # Forced by a hinted child, only objects, or known here only as the parent
+        # of a field seen in this summary (its own kinds were settled earlier).
+        found = _struct_of(n, report)
+        return found if found.fields or report else None
     if not k:
-        return T.StringType()
+        return T.StringType() if report else None
     if k == {"int"}:
         return T.LongType()
     if k <= {"int", "frac"}:
         return T.DoubleType()
     if k == {"bool"}:
         return T.BooleanType()
-    if k == {"obj"}:
-        return _struct_of(n, keep_case)
     if k == {"arr"}:
         el = n.children.get(_ARRAY_MARK)
-        return T.ArrayType(_resolve(el, keep_case) if el is not None else T.StringType(), True)
+        element = _resolve(el, report) if el is not None else (T.StringType() if report else None)
+        return T.ArrayType(element, True) if element is not None else None
     return T.StringType()
 
 
@@ -174,34 +204,33 @@ def _first_order(n: _Node) -> tuple:
     return min(kids) if kids else ()
 
 
-def _struct_of(n: _Node, keep_case: bool = False) -> T.StructType:
+def _struct_of(n: _Node, report: bool = False) -> T.StructType:
     """Struct of a node's children in order of first appearance.
 
     Hinted fields never seen come last, in hint order.  Of siblings whose
     names differ only in case, the hinted one, else the first seen, is kept;
-    the others are left out so their input is rescued (unless ``keep_case``).
+    the others are left out so their input is rescued (a ``report`` lists all).
     """
-    kids = [(name, c) for name, c in n.children.items() if name != _ARRAY_MARK]
-    kids.sort(key=lambda kv: (0, _first_order(kv[1]), kv[0]) if _first_order(kv[1]) else (1, (), ""))
+    kids = [(name, c, _resolve(c, report)) for name, c in n.children.items() if name != _ARRAY_MARK]
+    kids = [kid for kid in kids if kid[2] is not None]
+    kids.sort(key=lambda kid: (0, _first_order(kid[1]), kid[0]) if _first_order(kid[1]) else (1, (), ""))
     chosen: dict[str, tuple[str, _Node]] = {}
-    for name, c in kids:
-        low = name.lower()
-        if keep_case:
-            chosen[name] = (name, c)
-        elif low not in chosen or (c.hint is not None and chosen[low][1].hint is None):
+    for name, c, _ in kids:
+        low = name if report else name.lower()
+        if low not in chosen or (c.hint is not None and chosen[low][1].hint is None):
             chosen[low] = (name, c)
     keep = {name for name, _ in chosen.values()}
-    return T.StructType([T.StructField(name, _resolve(c, keep_case), True) for name, c in kids if name in keep])
+    return T.StructType([T.StructField(name, dtype, True) for name, _, dtype in kids if name in keep])
 
 
 def resolve_schema(summary: list[tuple[str, set, tuple]], hints: dict[str, T.DataType] | None = None,
-                   keep_case: bool = False) -> T.StructType:
+                   report: bool = False) -> T.StructType:
     """Resolve (path, kinds, order) rows plus hints into a ``StructType``.
 
-    With ``keep_case`` names differing only in case stay separate fields
-    (a report of what was seen); without it the schema is fit for storage.
+    The schema is fit for storage; a ``report`` of what was seen also has the
+    fields without a known type and those whose names differ only in case.
     """
-    return _struct_of(_tree(summary, dict(hints or {})), keep_case)
+    return _struct_of(_tree(summary, dict(hints or {})), report)
 
 
 def leaf_paths(schema: T.StructType, prefix: str = "") -> list[tuple[str, str]]:
@@ -221,23 +250,24 @@ def hints_from(df: DataFrame) -> dict[str, T.DataType]:
             for r in df.select("field_path", "spark_type").collect()}
 
 
-def schema_from_hints(hints: dict[str, T.DataType]) -> T.StructType:
-    """The schema that the hints alone describe (hinted order kept)."""
-    return resolve_schema([(p, set(), (i,)) for i, p in enumerate(hints)], hints)
+def has_type(kinds: Column) -> Column:
+    """Whether a set of kinds holds more than null."""
+    return F.size(F.array_remove(kinds, "null")) > 0
 
 
 def first_run_summary(lines: DataFrame, run_col: str, order: list[str], line_col: str = "line") -> DataFrame:
-    """Per field path: the first run holding it, its kinds in that run and first position.
+    """Per field path: the first run holding it, and the kinds and first position that type it.
 
-    Resolving these rows gives exactly the schema that run-by-run evolution
-    reaches (each new field typed by the run that introduced it, types never
-    changed afterwards), without replaying the runs one by one.
+    A field is typed by the first run with a value that isn't null.  Resolving
+    these rows gives exactly the schema that run-by-run evolution reaches (types
+    never change afterwards), without replaying the runs one by one.
     """
     per_run = path_kinds(lines, line_col, by=[run_col], order=[run_col] + list(order))
+    typing = F.struct(~has_type(F.col("kinds")), F.col(run_col), "first_seen", "kinds")
     return (per_run.groupBy("path")
-            .agg(F.min(F.struct(F.col(run_col).alias("first_run"), "kinds", "first_seen",
-                                F.col("occurrences"))).alias("s"))
-            .select("path", "s.first_run", "s.kinds", "s.first_seen", F.col("s.occurrences").alias("lines_in_first_run")))
+            .agg(F.min(F.struct(F.col(run_col).alias("run"), "occurrences")).alias("first"), F.min(typing).alias("t"))
+            .select("path", F.col("first.run").alias("first_run"), "t.kinds", "t.first_seen",
+                    F.col("first.occurrences").alias("lines_in_first_run")))
 
 
 def summary_rows(summary: DataFrame) -> list[tuple[str, set, tuple]]:
@@ -247,29 +277,7 @@ def summary_rows(summary: DataFrame) -> list[tuple[str, set, tuple]]:
 
 
 def infer_schema(lines: DataFrame, line_col: str = "line", hints: dict[str, T.DataType] | None = None,
-                 keep_case: bool = False) -> T.StructType:
-    """Infer the schema of all JSON-object lines of ``lines`` (one distributed pass)."""
+                 report: bool = False) -> T.StructType:
+    """Infer the schema of all JSON-object lines of ``lines``."""
     s = path_kinds(lines, line_col).select("path", "kinds").collect()
-    summary = [(r.path, set(r.kinds), (r.path,)) for r in s]
-    return resolve_schema(summary, hints, keep_case)
-
-
-def merge_schemas(old: T.StructType, new: T.StructType) -> T.StructType:
-    """Add the fields of ``new`` that ``old`` lacks, at any depth; never change a type.
-
-    A new field whose name equals an existing sibling's only up to case is
-    not added: it stays rescued, as two columns differing only in case cannot
-    coexist in case-insensitive engines.
-    """
-    fields = list(old.fields)
-    lower = {f.name.lower(): i for i, f in enumerate(fields)}
-    for f in new.fields:
-        i = lower.get(f.name.lower())
-        if i is None:
-            fields.append(f)
-            lower[f.name.lower()] = len(fields) - 1
-            continue
-        cur = fields[i]
-        if cur.name == f.name and isinstance(cur.dataType, T.StructType) and isinstance(f.dataType, T.StructType):
-            fields[i] = T.StructField(cur.name, merge_schemas(cur.dataType, f.dataType), True)
-    return T.StructType(fields)
+    return resolve_schema([(r.path, set(r.kinds), (r.path,)) for r in s], hints, report)

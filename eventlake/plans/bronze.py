@@ -31,6 +31,10 @@ LANDING_SCHEMA = T.StructType([
     ])),
 ])
 
+# Columns that the library adds to landed lines and raw rows.  Landed fields of these names stay rescued.
+ADDED_COLUMNS = {RESCUE_COL, "_metadata", "source_file", "ingested_at", "run_id", "file_id", "line_number", "line",
+                 "landed_at"}
+
 _LINE_ORDER = ["landed_at", "file_id", "line_number"]
 
 
@@ -43,8 +47,17 @@ def evolved_schema(lines: DataFrame, hints: dict[str, T.DataType]) -> T.StructTy
     change a type; hinted fields take their hint.  One distributed pass.
     """
     summary = schema_ops.first_run_summary(lines, "run_id", _LINE_ORDER)
-    resolved = schema_ops.resolve_schema(schema_ops.summary_rows(summary), hints)
-    return landing_fields_first(resolved, LANDING_SCHEMA, hints)
+    return raw_schema(schema_ops.summary_rows(summary), hints)
+
+
+def raw_schema(summary: list[tuple], hints: dict[str, T.DataType]) -> T.StructType:
+    """Data columns of the raw table, given the fields seen so far and the hints.
+
+    The original landing fields are always there, with their types unless hinted otherwise.
+    """
+    known = {path: T._parse_datatype_string(dtype) for path, dtype in schema_ops.leaf_paths(LANDING_SCHEMA)}
+    found = landing_fields_first(schema_ops.resolve_schema(summary, known | hints), LANDING_SCHEMA, hints)
+    return T.StructType([f for f in found.fields if f.name.lower() not in ADDED_COLUMNS])
 
 
 def landing_fields_first(schema: T.StructType, base: T.StructType, hints: dict[str, T.DataType]) -> T.StructType:
@@ -133,14 +146,14 @@ def _events_object_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def infer_event_schema(spark: SparkSession, root: str) -> DataFrame:
     """Leaf field paths and inferred types over all landed JSON Lines, no hints."""
-    schema = schema_ops.infer_schema(_events_object_lines(spark, root), keep_case=True)
+    schema = schema_ops.infer_schema(_events_object_lines(spark, root), report=True)
     return spark.createDataFrame(schema_ops.leaf_paths(schema), "field_path string, spark_type string")
 
 
 def infer_schema_with_hints(spark: SparkSession, root: str) -> DataFrame:
     """Landing schema with declared types from the hints table, the rest inferred."""
     hints = schema_ops.hints_from(read_table(spark, root, "field_hints"))
-    schema = schema_ops.infer_schema(_events_object_lines(spark, root), hints=hints, keep_case=True)
+    schema = schema_ops.infer_schema(_events_object_lines(spark, root), hints=hints, report=True)
     return spark.createDataFrame(schema_ops.leaf_paths(schema), "field_path string, spark_type string")
 
 
@@ -198,24 +211,25 @@ def duplicate_file_content(spark: SparkSession, root: str) -> DataFrame:
 
     Files are grouped by a content fingerprint (no file is gathered whole);
     each file is paired only with its group's earliest file, and the pair is
-    confirmed line by line, so no group is expanded into all its pairs.
+    confirmed line by line, so no group is expanded into all its pairs.  Only
+    lines of such pairs are compared.
     """
     landing = L.Landing.from_tables(spark, root)
     files = landing.files.select("file_id", "file_path", "landed_at", "line_ending")
-    fp = L.line_fingerprints(files, landing.lines)
-    f = files.join(fp, "file_id")
+    lines = L.lines_with_endings(files, landing.lines)
+    f = files.join(L.line_fingerprints(files, lines), "file_id")
     first = f.groupBy("fingerprint").agg(F.min(F.struct("landed_at", "file_id")).alias("o"),
                                          F.count(F.lit(1)).alias("n"))
     cand = (f.join(first.where(F.col("n") > 1), "fingerprint")
             .where(F.col("file_id") != F.col("o.file_id"))
             .select("file_id", "file_path", F.col("o.file_id").alias("original_file_id")))
-    a = landing.lines.select("file_id", "line_number", F.col("line").alias("a_line"))
-    b = landing.lines.select(F.col("file_id").alias("original_file_id"), "line_number", F.col("line").alias("b_line"))
-    mism = (cand.select("file_id", "original_file_id").join(a, "file_id")
-            .join(b, ["original_file_id", "line_number"], "full_outer")
-            .where(~F.col("a_line").eqNullSafe(F.col("b_line")))
-            .select("file_id").where(F.col("file_id").isNotNull()).distinct())
-    return cand.join(mism, "file_id", "left_anti")
+    pairs = cand.select("file_id", "original_file_id")
+    originals = pairs.select(F.col("original_file_id").alias("file_id")).distinct()
+    theirs = lines.join(originals, "file_id", "left_semi").select(
+        F.col("file_id").alias("original_file_id"), "line_number", F.col("line").alias("original_line"))
+    differ = (lines.join(pairs, "file_id").join(theirs, ["original_file_id", "line_number"], "left")
+              .where(~F.col("line").eqNullSafe(F.col("original_line"))).select("file_id").distinct())
+    return cand.join(differ, "file_id", "left_anti")
 
 
 def overwritten_files_ignored(spark: SparkSession, root: str) -> DataFrame:

@@ -35,7 +35,7 @@ from eventlake.operators import schema as schema_ops
 from eventlake.operators.dedup import first_per_key
 from eventlake.operators.quality import Rule
 from eventlake.operators.rollup import daily_counts
-from eventlake.plans.bronze import LANDING_SCHEMA, bronze_from_lines, landing_fields_first
+from eventlake.plans.bronze import LANDING_SCHEMA, bronze_from_lines, raw_schema
 from eventlake.sources import landing as L
 from eventlake.sources.storage import CommitLog, read_folders, write_folder
 
@@ -130,8 +130,7 @@ class Medallion:
     def _schema_for(self, summary_rows: list) -> T.StructType:
         if self.frozen:
             return LANDING_SCHEMA
-        resolved = schema_ops.resolve_schema(summary_rows, self.hints)
-        return landing_fields_first(resolved, LANDING_SCHEMA, self.hints)
+        return raw_schema(summary_rows, self.hints)
 
     # -- refresh -------------------------------------------------------------------
 
@@ -162,7 +161,7 @@ class Medallion:
         old = read_folders(self.spark, st["schema"], _SUMMARY_SCHEMA)
         new = schema_ops.first_run_summary(lines, "run_id", _ORDER)
         if old is not None:
-            new = new.join(old.select("path"), "path", "left_anti")
+            new = new.join(old.where(schema_ops.has_type(F.col("kinds"))).select("path"), "path", "left_anti")
         schema_path = write_folder(new.select(*_SUMMARY_SCHEMA.fieldNames()), f"{self.root}/_schema/{tag}", 1)
         summary = read_folders(self.spark, st["schema"] + [schema_path], _SUMMARY_SCHEMA)
         schema = self._schema_for(schema_ops.summary_rows(summary))

@@ -14,7 +14,7 @@ from eventlake.functions.json_conform import is_blank
 from eventlake.functions.keys import resolve_key
 from eventlake.operators import schema as schema_ops
 from eventlake.operators.quality import load_rules
-from eventlake.plans.bronze import LANDING_SCHEMA, bronze_from_lines, bronze_rows, landing_fields_first
+from eventlake.plans.bronze import bronze_from_lines, bronze_rows, raw_schema
 from eventlake.plans.medallion import Medallion
 from eventlake.session import new_work_dir
 from eventlake.sources import landing as L
@@ -152,8 +152,7 @@ class Backfill:
             write_folder(schema_ops.first_run_summary(lines, "run_id", ["landed_at", "file_id", "line_number"]),
                          path, 1)
         summary = self.spark.read.parquet(path)
-        return landing_fields_first(schema_ops.resolve_schema(schema_ops.summary_rows(summary), self.hints),
-                                    LANDING_SCHEMA, self.hints)
+        return raw_schema(schema_ops.summary_rows(summary), self.hints)
 
     def run(self, stop_after: int | None = None) -> int:
         """Load pending batches (at most ``stop_after`` of them); returns batches loaded."""

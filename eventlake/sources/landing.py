@@ -139,19 +139,25 @@ def file_texts(files: DataFrame, lines: DataFrame) -> DataFrame:
     return files.join(per_file, "file_id", "left").select(*files.columns, text.alias("text"))
 
 
+def lines_with_endings(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines as the bytes that stand in their files: each followed by its file's line ending."""
+    ending = F.when(F.col("line_ending") == "crlf", "\r\n").otherwise("\n")
+    return lines.join(files.select("file_id", "line_ending"), "file_id").select(
+        "file_id", "line_number", F.concat("line", ending).alias("line"))
+
+
 def line_fingerprints(files: DataFrame, lines: DataFrame) -> DataFrame:
     """A content fingerprint per file, computed without gathering its lines.
 
-    Two 64-bit sums of per-line hashes salted with the line number, plus the
-    line count and line ending: files with equal bytes have equal
-    fingerprints; the reverse is confirmed line by line by the caller.
+    Two sums of per-line hashes salted with the line number, plus the line
+    count: files with equal lines have equal fingerprints; the reverse is
+    confirmed line by line by the caller.
     """
     h = lines.select("file_id", F.xxhash64("line_number", "line").alias("h1"),
                      F.hash("line", "line_number").cast("bigint").alias("h2"))
     agg = h.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"),
                                    F.sum(F.col("h1").cast("decimal(38,0)")).alias("s1"),
                                    F.sum("h2").alias("s2"))
-    return (files.select("file_id", "line_ending").join(agg, "file_id", "left")
-            .select("file_id", F.sha2(F.concat_ws("|", "line_ending", F.coalesce("n_lines", F.lit(0)),
-                                                  F.coalesce("s1", F.lit(0)), F.coalesce("s2", F.lit(0))), 256)
-                    .alias("fingerprint")))
+    return (files.select("file_id").join(agg, "file_id", "left")
+            .select("file_id", F.sha2(F.concat_ws("|", *[F.coalesce(c, F.lit(0)) for c in ("n_lines", "s1", "s2")]),
+                                      256).alias("fingerprint")))

@@ -64,11 +64,11 @@ def test_inference_rules(spark):
     lines = ['{"a":1,"b":1,"c":true,"d":{"e":"s"},"f":[1,2],"g":null,"h":"x","Event_ID":"q","event_id":"r"}',
              '{"a":2,"b":2.5,"c":false,"d":{"e":"t"},"f":[3],"g":null,"h":{"k":1}}']
     df = spark.createDataFrame([(line,) for line in lines], "line string")
-    got = dict(schema_ops.leaf_paths(schema_ops.infer_schema(df, keep_case=True)))
+    got = dict(schema_ops.leaf_paths(schema_ops.infer_schema(df, report=True)))
     assert got == {"a": "bigint", "b": "double", "c": "boolean", "d.e": "string", "f": "array<bigint>",
                    "g": "string", "h": "string", "Event_ID": "string", "event_id": "string"}
     hinted = dict(schema_ops.leaf_paths(schema_ops.infer_schema(
-        df, hints={"h.k": T.LongType()}, keep_case=True)))
+        df, hints={"h.k": T.LongType()}, report=True)))
     assert hinted["h.k"] == "bigint"
 
 
