@@ -2,16 +2,14 @@
 
 Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and
 quantiles its Greenwald-Khanna summary (``percentile_approx``); both merge
-partial sketches across partitions.  Heavy hitters use mergeable
-Misra-Gries summaries: each task keeps at most ``k`` counters, summaries are
-merged pairwise, so memory is bounded by ``k`` whatever the data volume.
+partial sketches across partitions.  Heavy hitters use its frequent-items
+sketch (``approx_top_k``), which merges in the same way.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,50 +30,16 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, max_error_share: fl
 
     Guarantees: every key with share >= ``min_share`` is reported, no key
     with share < ``min_share - max_error_share`` is, and each estimate is
-    within ``max_error_share * N`` of the true count.  Each task folds its
-    Arrow batches into a Misra-Gries summary of ``k`` counters; the per-task
-    summaries (at most ``k`` rows each) are merged in a single small group.
+    within ``max_error_share * N`` of the true count.  Spark's frequent-items
+    sketch is off by at most 3.5 / tracked items of all rows; it is merged
+    across tasks, so memory depends on the error alone.
     """
-    # Misra-Gries error is at most N/(k+1): half the allowed error.
-    k = int(math.ceil(2.0 / max_error_share))
-
-    # Defined inside so that tasks receive it with the closures below.
-    def _mg_merge(keys: pd.Series, counts: pd.Series, k: int) -> pd.DataFrame:
-        """Merge weighted counters into a Misra-Gries summary of at most ``k`` keys.
-
-        Summing counters and then subtracting the (k+1)-th largest count from all
-        of them (dropping those that fall to zero) is the mergeable-summary step:
-        every estimate stays within ``N / (k + 1)`` below the true count.
-        """
-        agg = pd.DataFrame({"key": keys, "cnt": counts}).groupby("key", sort=False)["cnt"].sum()
-        if len(agg) > k:
-            cut = agg.nlargest(k + 1).iloc[-1]
-            agg = agg[agg > cut] - cut
-        return agg.reset_index()
-
-    schema = "key string, cnt long"
-
-    def per_partition(batches):
-        summary = pd.DataFrame({"key": pd.Series([], dtype=object), "cnt": pd.Series([], dtype="int64")})
-        total = 0
-        for pdf in batches:
-            keys = pdf[key]
-            keys = keys[keys.notna()]
-            total += len(keys)
-            vc = keys.value_counts(sort=False)
-            summary = _mg_merge(pd.concat([summary["key"], pd.Series(vc.index, dtype=object)]),
-                                pd.concat([summary["cnt"], pd.Series(vc.values, dtype="int64")]), k)
-        # The partition's row total rides along under a null key.
-        yield pd.concat([summary, pd.DataFrame({"key": [None], "cnt": [total]})], ignore_index=True)
-
-    partial = df.select(key).mapInPandas(per_partition, schema)
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = int(pdf.loc[pdf["key"].isna(), "cnt"].sum())
-        s = _mg_merge(pdf.loc[pdf["key"].notna(), "key"], pdf.loc[pdf["key"].notna(), "cnt"], k)
-        threshold = (min_share - max_error_share / 2.0) * total
-        s = s[s["cnt"] >= threshold]
-        return pd.DataFrame({"event_key": s["key"].astype(object), "est_deliveries": s["cnt"].astype("int64")})
-
-    return (partial.groupBy(F.lit(0).alias("_g"))
-            .applyInPandas(lambda pdf: merge(pdf), "event_key string, est_deliveries long"))
+    # Half the allowed error: an estimate then stays on the right side of the threshold between the two shares.
+    tracked = 1 << math.ceil(math.log2(7.0 / max_error_share))
+    most = math.ceil(1.0 / (min_share - max_error_share))  # no more keys than this can be reported
+    top = df.where(F.col(key).isNotNull()).agg(F.count(F.lit(1)).alias("n"),
+                                               F.call_function("approx_top_k", F.col(key), F.lit(most),
+                                                               F.lit(tracked)).alias("top"))
+    return (top.select("n", F.explode("top").alias("e"))
+            .where(F.col("e.count") >= (min_share - max_error_share / 2) * F.col("n"))
+            .select(F.col("e.item").alias("event_key"), F.col("e.count").alias("est_deliveries")))

@@ -6,22 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def window_counts(df: DataFrame, ts: str, length: str, slide: str | None = None,
-                  by: list[str] | None = None) -> DataFrame:
-    """Rows per event-time window aligned to the epoch, optionally per group.
-
-    With ``slide`` shorter than ``length`` the windows overlap and each row
-    counts in ``length / slide`` of them.  Rows without a time are ignored.
-    """
-    by = list(by or [])
-    win = F.window(ts, length, slide) if slide else F.window(ts, length)
-    return (df.where(F.col(ts).isNotNull())
-            .groupBy(win.alias("w"), *by)
-            .agg(F.count(F.lit(1)).alias("deliveries"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    *by, "deliveries"))
-
-
 def activity_sessions(df: DataFrame, group: str, ts: str, gap_minutes: int,
                       bucket_minutes: int = 60) -> DataFrame:
     """Split each group's rows into sessions separated by ``gap`` of silence.

@@ -6,6 +6,9 @@ for rule reports, ``quality_rules``) from that folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +19,8 @@ from eventlake.operators.components import connected_components
 from eventlake.plans import clean as clean_plans
 from eventlake.session import new_work_dir
 from eventlake.sources.tables import raw_events, read_table
-
+from eventlake.streaming import jobs as streams
+from eventlake.streaming.replay import replay
 
 
 def _key():
@@ -37,13 +41,23 @@ def _source():
 # --- clean and daily layers -------------------------------------------------
 
 def silver_events(spark: SparkSession, root: str) -> DataFrame:
-    """Clean layer, strict mode: first delivery wins; a keyless load stops the job."""
-    return clean_plans.clean_fail_on_keyless(raw_events(spark, root))
+    """Clean layer, strict mode: first delivery wins; the first load with a keyless row stops the stream."""
+    table = new_work_dir(spark, "silver")
+    try:
+        replay(raw_events(spark, root), "ingested_at",
+               lambda raw: streams.start_silver(raw, table, f"{table}-checkpoint", strict=True))
+    except StreamingQueryException as e:
+        if "event_id_not_null" not in str(e):
+            raise
+    return streams.read_batches(spark, table).select(*clean_plans.CLEAN_COLUMNS)
 
 
 def silver_events_skip_keyless(spark: SparkSession, root: str) -> DataFrame:
-    """Clean layer, recovery mode: keyless rows are set aside, first delivery wins."""
-    return clean_plans.clean_first_seen(raw_events(spark, root))
+    """Clean layer, recovery mode: keyless rows are set aside and counted per load, first delivery wins."""
+    table = new_work_dir(spark, "silver")
+    replay(raw_events(spark, root), "ingested_at",
+           lambda raw: streams.start_silver(raw, table, f"{table}-checkpoint", strict=False))
+    return streams.read_batches(spark, table).select(*clean_plans.CLEAN_COLUMNS)
 
 
 def gold_daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -67,13 +81,19 @@ def gold_from_latest_wins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Final state of the latest-wins upsert target (see streaming.upsert)."""
-    return clean_plans.clean_latest_wins(raw_events(spark, root))
+    """Clean table that a stream keeps by upserts: the latest delivery of each key wins."""
+    table = new_work_dir(spark, "latest")
+    replay(raw_events(spark, root), "ingested_at",
+           lambda raw: streams.start_upsert_latest(raw, table, f"{table}-checkpoint"))
+    return streams.current_upsert_target(spark, table)
 
 
 def streaming_gold_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Daily counts that the incremental gold job holds after the last load."""
-    return clean_plans.gold(clean_plans.clean_key_times(raw_events(spark, root)))
+    """Daily counts that a stream keeps, updating only the dates each batch touches."""
+    table = new_work_dir(spark, "daily_counts")
+    replay(raw_events(spark, root), "ingested_at",
+           lambda raw: streams.start_gold_incremental(raw, table, f"{table}-checkpoint"))
+    return streams.read_incremental_gold(spark, table)
 
 
 def silver_partitioned_by_date(spark: SparkSession, root: str) -> DataFrame:
@@ -218,9 +238,12 @@ def resolve_event_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_first_seen(spark: SparkSession, root: str) -> DataFrame:
-    """First load of each non-null event_id (event_id alone, no fallback)."""
-    return dedup.first_per_key(raw_events(spark, root), "event_id", ["ingested_at"], ["id", "payload"]).select(
-        "event_id", "id", "payload", "ingested_at")
+    """First load of each non-null event_id (event_id alone, no fallback), kept by a stream."""
+    table = new_work_dir(spark, "first_seen")
+    columns = ["event_id", "id", "payload", "ingested_at"]
+    replay(raw_events(spark, root).select(*columns), "ingested_at", lambda raw: streams.start_first_seen(
+        raw, "event_id", "ingested_at", table, f"{table}-checkpoint"))
+    return streams.read_batches(spark, table).select(*columns)
 
 
 def dedup_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -340,16 +363,48 @@ def raw_events_drop_rules(spark: SparkSession, root: str) -> DataFrame:
 
 # --- event time ---------------------------------------------------------------
 
+def _streamed_windows(rows: DataFrame, length: str, slide: str | None = None, by: list[str] | None = None) -> DataFrame:
+    spark = rows.sparkSession
+    table = new_work_dir(spark, "windows")
+    replay(rows, "ingested_at", lambda raw: streams.start_window_counts(
+        streams.window_counts(raw, "ts", length, slide, by), table, f"{table}-checkpoint"))
+    return streams.read_window_counts(spark, table)
+
+
 def hourly_event_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Deliveries per one-hour event-time window (no lateness cut-off)."""
-    return windows.window_counts(raw_events(spark, root), "ts", "1 hour")
+    """Deliveries per one-hour event-time window, kept by a stream (no lateness cut-off)."""
+    return _streamed_windows(raw_events(spark, root).select("ts", "ingested_at"), "1 hour")
 
 
 def sliding_event_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Per source, deliveries in one-hour windows sliding every fifteen minutes."""
-    raw = raw_events(spark, root).withColumn("source", _source())
-    return windows.window_counts(raw, "ts", "1 hour", "15 minutes", by=["source"]).select(
-        "window_start", "window_end", "source", "deliveries")
+    """Per source, deliveries in one-hour windows sliding every fifteen minutes, kept by a stream."""
+    raw = raw_events(spark, root).select("ts", "ingested_at", _source().alias("source"))
+    return _streamed_windows(raw, "1 hour", "15 minutes", ["source"])
+
+
+def _appended(rows: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What a stream appends to a table when it gets ``rows`` in load order."""
+    spark = rows.sparkSession
+    table = new_work_dir(spark, "appended")
+    replay(rows, "ingested_at", lambda raw: transform(raw).writeStream.format("parquet").option("path", table).option(
+        "checkpointLocation", f"{table}-checkpoint").trigger(availableNow=True).start())
+    return spark.read.parquet(table)
+
+
+def dedup_within_watermark(spark: SparkSession, root: str, bound: str = "1 day") -> DataFrame:
+    """Raw rows without the repeats of a key that arrive within a day of its first delivery.
+
+    A row's time is ``ts``, or its load time if that is null.
+    """
+    rows = raw_events(spark, root).select(_key().alias("event_key"), F.coalesce("ts", "ingested_at").alias("event_time"),
+                                          "payload", "ingested_at").where(F.col("event_key").isNotNull())
+    return _appended(rows, lambda raw: streams.dedup_within_watermark(raw, ["event_key"], "event_time", bound))
+
+
+def event_time_daily_counts_watermarked(spark: SparkSession, root: str, delay: str = "1 day") -> DataFrame:
+    """Daily counts by event time; a day is final, and stored, once the watermark has passed it."""
+    rows = raw_events(spark, root).select("ts", "ingested_at")
+    return _appended(rows, lambda raw: streams.event_time_daily_counts(raw, "ts", delay))
 
 
 def source_activity_sessions(spark: SparkSession, root: str) -> DataFrame:

@@ -18,11 +18,11 @@ from pyspark.sql import types as T
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, checked through Hadoop's file system API."""
+    """Whether ``path``, or anything it matches as a pattern, exists, by Hadoop's file system API."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    return bool(p.getFileSystem(conf).globStatus(p))
 
 
 class CommitLog:
