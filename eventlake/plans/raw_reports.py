@@ -396,8 +396,9 @@ def dedup_within_watermark(spark: SparkSession, root: str, bound: str = "1 day")
 
     A row's time is ``ts``, or its load time if that is null.
     """
-    rows = raw_events(spark, root).select(_key().alias("event_key"), F.coalesce("ts", "ingested_at").alias("event_time"),
-                                          "payload", "ingested_at").where(F.col("event_key").isNotNull())
+    time = F.coalesce("ts", "ingested_at").alias("event_time")
+    rows = raw_events(spark, root).select(_key().alias("event_key"), time, "payload", "ingested_at").where(
+        F.col("event_key").isNotNull())
     return _appended(rows, lambda raw: streams.dedup_within_watermark(raw, ["event_key"], "event_time", bound))
 
 

@@ -22,7 +22,8 @@ from eventlake.sources.storage import CommitLog, path_exists, read_folders, writ
 from eventlake.sources.tables import read_table
 
 
-def _pipeline(spark: SparkSession, root: str, table_root: str, landing: L.Landing | None = None) -> Medallion:
+def refresh_pipeline(spark: SparkSession, root: str, table_root: str, landing: L.Landing | None = None) -> Medallion:
+    """The refresh over the landing catalogue of ``root``, with its hints and rules."""
     hints = schema_ops.hints_from(read_table(spark, root, "field_hints"))
     rules = load_rules(read_table(spark, root, "quality_rules"), layer="bronze")
     return Medallion(spark, table_root, landing or L.Landing.from_tables(spark, root), hints, rules)
@@ -30,7 +31,7 @@ def _pipeline(spark: SparkSession, root: str, table_root: str, landing: L.Landin
 
 def medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Refresh raw, clean and daily tables for every scheduled run; return the daily table."""
-    m = _pipeline(spark, root, new_work_dir(spark, "medallion"))
+    m = refresh_pipeline(spark, root, new_work_dir(spark, "medallion"))
     m.refresh(read_table(spark, root, "refresh_runs"))
     return m.table("gold")
 
@@ -40,8 +41,8 @@ def medallion_restart_resume(spark: SparkSession, root: str) -> DataFrame:
     table_root = new_work_dir(spark, "medallion_resume")
     runs = read_table(spark, root, "refresh_runs")
     k = runs.agg(F.percentile_approx("run_id", 0.5).alias("k")).first().k
-    _pipeline(spark, root, table_root).refresh(runs.where(F.col("run_id") <= k))
-    resumed = _pipeline(spark, root, table_root)
+    refresh_pipeline(spark, root, table_root).refresh(runs.where(F.col("run_id") <= k))
+    resumed = refresh_pipeline(spark, root, table_root)
     resumed.refresh(runs)
     resumed.refresh(runs)
     return resumed.table("gold")
@@ -51,7 +52,7 @@ def medallion_full_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild every table from all landed files in one run at the last run's start."""
     runs = read_table(spark, root, "refresh_runs")
     last = runs.orderBy(F.desc("started_at")).limit(1)
-    m = _pipeline(spark, root, new_work_dir(spark, "medallion_rebuild"))
+    m = refresh_pipeline(spark, root, new_work_dir(spark, "medallion_rebuild"))
     m.refresh(last)
     return m.table("gold")
 
@@ -60,7 +61,7 @@ def medallion_first_run_empty(spark: SparkSession, root: str) -> DataFrame:
     """First deployment over an empty landing folder: empty tables with their columns."""
     full = L.Landing.from_tables(spark, root)
     empty = L.Landing(full.files.where(F.lit(False)), full.lines.where(F.lit(False)))
-    m = _pipeline(spark, root, new_work_dir(spark, "medallion_empty"), empty)
+    m = refresh_pipeline(spark, root, new_work_dir(spark, "medallion_empty"), empty)
     first = read_table(spark, root, "refresh_runs").orderBy("started_at").limit(1)
     m.refresh(first)
     m.refresh(first)
@@ -71,7 +72,7 @@ def medallion_invariant_checks(spark: SparkSession, root: str) -> DataFrame:
     """After a full refresh cycle, check that the three layers agree with each other and the input."""
     runs = read_table(spark, root, "refresh_runs")
     landing = L.Landing.from_tables(spark, root)
-    m = _pipeline(spark, root, new_work_dir(spark, "medallion_checks"), landing)
+    m = refresh_pipeline(spark, root, new_work_dir(spark, "medallion_checks"), landing)
     m.refresh(runs)
     plan = L.read_plan(landing, runs)
     expected_bronze = landing.lines.join(plan.select("file_id"), "file_id").where(~is_blank(F.col("line"))).count()
@@ -96,7 +97,7 @@ def refresh_metrics_by_run(spark: SparkSession, root: str) -> DataFrame:
     clean keys, and for every enabled raw-layer rule the rows that passed it
     (``passed__<rule>``); runs that read nothing show zeros.
     """
-    m = _pipeline(spark, root, new_work_dir(spark, "medallion_metrics"))
+    m = refresh_pipeline(spark, root, new_work_dir(spark, "medallion_metrics"))
     m.refresh(read_table(spark, root, "refresh_runs"))
     metrics = m.table("metrics")
     first = ["run_id", "bronze_rows", "keyless_rows", "new_keys"]
