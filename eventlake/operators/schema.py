@@ -97,7 +97,8 @@ def _field_entries(values: DataFrame, keep: list[str], lines: bool) -> DataFrame
 
     # explode_outer: plain explode would make Spark infer a non-empty filter
     # and push it, with the whole parse inlined, below the staged levels.
-    return (cur.select(*keep, F.explode_outer(F.concat(*[entries(n) for n in names])).alias("e"))
+    return (cur.select(*keep, F.concat(*[entries(n) for n in names]).alias("_entries"))
+            .select(*keep, F.explode_outer("_entries").alias("e"))
             .where(F.col("e").isNotNull()).select(*keep, "e.path", "e.kind", "e.rest"))
 
 
