@@ -7,12 +7,14 @@ The lists start from random projections: vectors that point the same way are
 close in the order of at least one projection.
 
 Links are the list entries at or above the threshold, and linked vectors form a
-component.  A list full of links is saturated and can't show them all, so at the
-end it is enlarged to its whole component: within components, vectors are compared
-in blocks, which finds every link and never lists the pairs.
+component.  A list full of links is saturated and can't show them all.  So the search
+goes on with lists that also hold the nearest vectors of other components, until it
+joins no more of them: a crowd of close vectors can't hide the next crowd.  At the end
+vectors are compared in blocks within components, which finds every link there and
+never lists the pairs.
 
-An audit compares a sample of vectors with all others.  While it finds too many
-links across components, there are more projections and rounds.
+An audit compares a sample of vectors with all others.  While linked vectors miss too
+many of their links, there are more projections and rounds.
 
 Vectors are compared only with those of the same label and length.  A null, zero or
 empty vector, one with null or non-finite components, and one without label link
@@ -21,7 +23,8 @@ with nothing.  Equal vectors of a label are one node that counts for all of them
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +39,15 @@ NEIGHBOURS = 8
 PROJECTIONS = 4
 ROUNDS = 2
 RECALL = 0.95
+# The audit draws vectors until so many of them have links, starting with AUDITED and ending with MOST_AUDITED.
+LINKED = 100
 AUDITED = 200
+MOST_AUDITED = 12_800
 BLOCK = 1024
 
-_LISTS = "id long, near array<struct<cosine:double,id:long>>"
-_NEAR = pa.list_(pa.struct([("cosine", pa.float64()), ("id", pa.int64())]))
+# Whether an entry is outside the component of the list's owner.
+_LISTS = "id long, near array<struct<cosine:double,id:long,outside:boolean>>"
+_NEAR = pa.list_(pa.struct([("cosine", pa.float64()), ("id", pa.int64()), ("outside", pa.bool_())]))
 
 
 def _units(vectors: list[bytes]) -> np.ndarray:
@@ -67,13 +74,20 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[list]]:
         yield held
 
 
-def _nearest(ids: list[int], cosines: np.ndarray, size: int) -> Iterator[tuple[int, list[dict]]]:
-    """For each row of a comparison of vectors with themselves: its ``size`` nearest others."""
-    np.fill_diagonal(cosines, -2)
+def _nearest(ids: list[int], roots: list[int], vectors: list[bytes], size: int) -> Iterator[tuple[int, list[dict]]]:
+    """Compare vectors with each other: for each, its ``size`` nearest and its ``size`` nearest of other components."""
     n = min(size, len(ids) - 1)
-    if n > 0:
-        for i, best in enumerate(np.argpartition(-cosines, n - 1, axis=1)[:, :n].tolist()):
-            yield ids[i], [{"cosine": float(cosines[i, j]), "id": ids[j]} for j in best]
+    if n < 1:
+        return
+    units, own = _units(vectors), np.array(roots)
+    cosines, outside = units @ units.T, own[:, None] != own
+    np.fill_diagonal(cosines, -2)
+    best = np.argpartition(-cosines, n - 1, axis=1)[:, :n]
+    if outside.sum() < len(ids) * (len(ids) - 1):
+        best = np.hstack((best, np.argpartition(-np.where(outside, cosines, -2), n - 1, axis=1)[:, :n]))
+    for i, near in enumerate(best.tolist()):
+        yield ids[i], [{"cosine": float(cosines[i, j]), "id": ids[j], "outside": bool(outside[i, j])}
+                       for at, j in enumerate(dict.fromkeys(near)) if at < n or outside[i, j]]
 
 
 def _lists(rows: Iterator[tuple[int, list[dict]]]) -> Iterator[pa.RecordBatch]:
@@ -109,18 +123,16 @@ def projected_neighbours(nodes: DataFrame, projections: int, size: int, seed: in
             before: list = []
             for run in _stretches(batches, 2 * size):
                 key = run[0][0], run[1][0], run[2][0]
-                own = run[3], run[4]
-                ids, vectors = (before[1][0] + own[0], before[1][1] + own[1]) if before and before[0] == key else own
-                units = _units(vectors)
-                yield from _nearest(ids, units @ units.T, size)
+                own = run[3:]
+                yield from _nearest(*(a + b for a, b in zip(before[1], own)) if before and before[0] == key else own, size)
                 before = [key, own]
         return _lists(rows())
 
-    placed = nodes.select("label", "width", "id", "vector", F.explode(
+    placed = nodes.select("label", "width", "id", "root", "vector", F.explode(
         F.arrow_udf(project, "array<struct<turn:int,code:int,at:double>>")("vector")).alias("p"))
     order = ["label", "width", "p.turn", "p.code", "p.at", "id"]
     return (placed.repartitionByRange(*order).sortWithinPartitions(*order)
-            .select("label", "width", "p.turn", "id", "vector").mapInArrow(compare, _LISTS))
+            .select("label", "width", "p.turn", "id", "root", "vector").mapInArrow(compare, _LISTS))
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[list[list]]:
@@ -135,33 +147,41 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[list[
 
 
 def merge_lists(lists: DataFrame, size: int) -> DataFrame:
-    """The ``size`` nearest of all lists of a node; a node is on few lists, so they fit into a row."""
-    best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("near"))), asc=False), 1, size)
-    return lists.groupBy("id").agg(best.alias("near"))
+    """The ``size`` nearest of all lists of a node, and as many outside; a node is on few lists, so they fit into a row."""
+    every = lists.groupBy("id").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("near"))), asc=False).alias("near"))
+    return every.select("id", F.array_union(
+        F.slice("near", 1, size), F.slice(F.filter("near", lambda n: n["outside"]), 1, size)).alias("near"))
+
+
+def regrouped(lists: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The lists with ``outside`` by the present components of ``nodes``."""
+    root = nodes.select("id", "root")
+    return lists.select("id", F.explode("near").alias("n")).join(root, "id").join(
+        root.select(F.col("id").alias("_id"), F.col("root").alias("_root")), F.col("n.id") == F.col("_id")).groupBy("id").agg(
+        F.collect_list(F.struct("n.cosine", "n.id", (F.col("root") != F.col("_root")).alias("outside"))).alias("near"))
 
 
 def descend(nodes: DataFrame, lists: DataFrame, size: int) -> DataFrame:
     """One round: compare the vectors around each node with each other and add what they find to the lists.
 
-    A node meets at most 2 * ``size`` others, its nearest in either direction, and
-    takes part in as many comparisons, however popular it is.
+    A node meets at most 2 * ``size`` others of its component and as many outside, its
+    nearest in either direction, and takes part in as many comparisons, however popular it is.
     """
     edges = lists.select("id", F.explode("near").alias("n")).select(
-        F.least("id", "n.id").alias("u"), F.greatest("id", "n.id").alias("v"), F.col("n.cosine").alias("cosine")).groupBy(
-        "u", "v").agg(F.max("cosine").alias("cosine"))
-    both = edges.select(F.col("u").alias("hub"), F.col("v").alias("id"), "cosine").union(
-        edges.select(F.col("v").alias("hub"), F.col("u").alias("id"), "cosine"))
+        F.least("id", "n.id").alias("u"), F.greatest("id", "n.id").alias("v"), "n.cosine", "n.outside").groupBy(
+        "u", "v", "outside").agg(F.max("cosine").alias("cosine"))
+    both = edges.select(F.col("u").alias("hub"), F.col("v").alias("id"), "cosine", "outside").union(
+        edges.select(F.col("v").alias("hub"), F.col("u").alias("id"), "cosine", "outside"))
     for end, other in (("hub", "id"), ("id", "hub")):
-        rank = F.row_number().over(Window.partitionBy(end).orderBy(F.desc("cosine"), other))
+        rank = F.row_number().over(Window.partitionBy(end, "outside").orderBy(F.desc("cosine"), other))
         both = both.withColumn("rank", rank).where(F.col("rank") <= 2 * size).drop("rank")
     members = both.select("hub", "id").union(nodes.select(F.col("id").alias("hub"), "id")).join(
-        nodes.select("id", "vector"), "id").select("hub", "id", "vector")
+        nodes.select("id", "root", "vector"), "id").select("hub", "id", "root", "vector")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple[int, list[dict]]]:
-            for _, ids, vectors in _runs(batches, 1):
-                units = _units(vectors)
-                yield from _nearest(ids, units @ units.T, size)
+            for _, *members in _runs(batches, 1):
+                yield from _nearest(*members, size)
         return _lists(rows())
 
     found = members.repartition("hub").sortWithinPartitions("hub").mapInArrow(compare, _LISTS)
@@ -198,11 +218,24 @@ def count_links(nodes: DataFrame, roots: DataFrame, threshold: float, block: int
         F.sum("n").alias("n_links"))
 
 
-def audit(nodes: DataFrame, roots: DataFrame, threshold: float, sample: int = AUDITED) -> float:
-    """The share of the links of ``sample`` linked or unlinked nodes, compared with all, that lie within a component."""
-    rooted = nodes.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
-        "label", "width", "id", F.coalesce("root", "id").alias("root"), "vector")
-    asked = rooted.orderBy(F.xxhash64("id"), "id").limit(sample).collect()
+def audit(nodes: DataFrame, threshold: float) -> float:
+    """Compare a sample of nodes with all: the share of a linked node's links that lie within its component, on average.
+
+    Every linked node weighs the same, however many links it has.
+    """
+    total, sample = nodes.count(), AUDITED
+    while True:
+        r = _audited(nodes, threshold, sample / max(total, 1)).where("links > 0").agg(
+            F.count("*").alias("linked"), F.avg(F.col("inside") / F.col("links")).alias("recall")).first()
+        if r["linked"] >= LINKED or sample >= min(total, MOST_AUDITED):
+            return 1.0 if r["recall"] is None else r["recall"]
+        sample *= 4
+
+
+def _audited(nodes: DataFrame, threshold: float, share: float) -> DataFrame:
+    """``id, links, inside`` for about a ``share`` of the nodes, chosen by hash."""
+    asked = nodes.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < share * (1 << 40)).select(
+        "label", "width", "id", "root", "vector").collect()
     groups: dict[tuple, list] = {}
     for r in asked:
         groups.setdefault((r["label"], r["width"]), []).append(r)
@@ -210,8 +243,8 @@ def audit(nodes: DataFrame, roots: DataFrame, threshold: float, sample: int = AU
              for k, rows in groups.items()}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            links = inside = 0
+        found = {k: np.zeros((2, len(ids)), dtype=np.int64) for k, (_, ids, _) in known.items()}
+        for b in (b.slice(at, BLOCK) for b in batches for at in range(0, len(b), BLOCK)):
             cols = [c.to_pylist() for c in b.columns]
             rows: dict[tuple, list[int]] = {}
             for i, k in enumerate(zip(cols[0], cols[1])):
@@ -220,12 +253,13 @@ def audit(nodes: DataFrame, roots: DataFrame, threshold: float, sample: int = AU
                 units, ids, own = known[k]
                 take = lambda c: np.array([cols[c][i] for i in rows[k]])
                 linked = (_units([cols[4][i] for i in rows[k]]) @ units.T >= threshold) & (take(2)[:, None] != ids)
-                links += int(linked.sum())
-                inside += int((linked & (take(3)[:, None] == own)).sum())
-            yield pa.RecordBatch.from_pydict({"links": [links], "inside": [inside]})
+                found[k] += linked.sum(axis=0), (linked & (take(3)[:, None] == own)).sum(axis=0)
+        for k, (links, inside) in found.items():
+            at = np.flatnonzero(links)
+            yield pa.RecordBatch.from_pydict({"id": known[k][1][at], "links": links[at], "inside": inside[at]})
 
-    r = rooted.mapInArrow(compare, "links long, inside long").agg(F.sum("links").alias("links"), F.sum("inside").alias("inside")).first()
-    return r["inside"] / r["links"] if r["links"] else 1.0
+    return nodes.select("label", "width", "id", "root", "vector").mapInArrow(compare, "id long, links long, inside long").groupBy(
+        "id").agg(F.sum("links").alias("links"), F.sum("inside").alias("inside"))
 
 
 def near_vector_groups(vectors: DataFrame, threshold: float = THRESHOLD, size: int = NEIGHBOURS) -> DataFrame:
@@ -240,20 +274,25 @@ def near_vector_groups(vectors: DataFrame, threshold: float = THRESHOLD, size: i
         F.when(usable & F.col("label").isNotNull(), v)).alias("vector")), "vectors")
     nodes = stored(rows.where("vector is not null").groupBy("label", "width", "vector").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vector-nodes")
-    lists, links, seed = None, None, 0
+    placed, lists, links, seed = nodes.withColumn("root", F.col("id")), None, None, 0
     while True:
-        first = merge_lists(projected_neighbours(nodes, PROJECTIONS, size, seed), size)
-        lists = stored(first if lists is None else merge_lists(lists.union(first), size), "neighbours")
-        for _ in range(ROUNDS):
-            near = lists.select(F.col("id").alias("u"), F.explode("near").alias("n")).where(F.col("n.cosine") >= threshold).select(
-                "u", F.col("n.id").alias("v"))
-            links = near if links is None else links.union(near)
-            lists = stored(descend(nodes, lists, size), "neighbours")
-        links = stored(links.union(lists.select(F.col("id").alias("u"), F.explode("near").alias("n")).where(
-            F.col("n.cosine") >= threshold).select("u", F.col("n.id").alias("v"))).distinct(), "vector-links")
+        first = projected_neighbours(placed, PROJECTIONS, size, seed)
+        lists = stored(merge_lists(first if lists is None else first.union(regrouped(lists, placed)), size), "neighbours")
+        new = []
+        for _ in range(ROUNDS + 1):
+            if new:
+                lists = stored(descend(placed, lists, size), "neighbours")
+            new.append(lists.select(F.col("id").alias("u"), F.explode("near").alias("n")).where(
+                F.col("n.outside") & (F.col("n.cosine") >= threshold)).select("u", F.col("n.id").alias("v")))
+        # At first only full lists can hide links; later any link that joins components may lead to more.
+        known = F.size(F.filter("near", lambda n: n["outside"] & (n["cosine"] >= threshold)))
+        hidden = not lists.where(known >= (1 if seed else size)).isEmpty()
+        links = stored(reduce(DataFrame.union, new if links is None else [links, *new]).distinct(), "vector-links")
         roots = stored(connected_components(links), "vector-roots")
+        placed = stored(nodes.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn(
+            "root", F.coalesce("root", "id")), "vector-nodes")
         seed += 1
-        if audit(nodes, roots, threshold) >= RECALL:
+        if not hidden and audit(placed, threshold) >= RECALL:
             break
     found = nodes.select("label", "width", "vector", "id", "copies").join(
         roots.withColumnRenamed("node", "id"), "id", "left").join(count_links(nodes, roots, threshold), "id", "left").select(

@@ -64,5 +64,32 @@ def test_recall(spark):
     assert links >= 80 and all(got[i] <= n for i, (n, _) in want.items()) and sum(got.values()) >= 0.95 * links
 
 
+def test_crowds_side_by_side(spark):
+    """Crowds whose vectors have more close neighbours than a list holds are still linked to the next crowd."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for _ in range(12):
+        a, b = np.linalg.qr(rng.standard_normal((48, 2)))[0].T
+        for centre in (a, np.cos(0.17) * a + np.sin(0.17) * b):
+            rows += [(len(rows) + i, (centre + 0.003 * rng.standard_normal(48)).tolist(), 1) for i in range(60)]
+    want = expected(rows)
+    assert len({root for _, root in want.values()}) == 12
+    got = neighbours.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == want
+
+
+def test_audit_weighs_vectors_alike(spark):
+    """A crowd that is found whole doesn't hide pairs that are missed."""
+    rng = np.random.default_rng(4)
+    crowd = rng.standard_normal(24)
+    rows = [(i, crowd + 0.01 * rng.standard_normal(24), 0) for i in range(100)]
+    for i in range(100, 200, 2):
+        v = rng.standard_normal(24)
+        rows += [(i, v, i), (i + 1, v + 0.01 * rng.standard_normal(24), i + 1)]
+    nodes = spark.createDataFrame([(1, 24, i, root, bytearray(v.tobytes())) for i, v, root in rows],
+                                  "label int, width int, id long, root long, vector binary")
+    assert neighbours.audit(nodes, 0.98) == pytest.approx(0.5)
+
+
 def test_empty(spark):
     assert neighbours.near_vector_groups(spark.createDataFrame([], VECTOR)).count() == 0
