@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,9 +51,23 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.join(mixed, "doc_id").repartitionByRange("position").sortWithinPartitions("position").select(*COLUMNS)
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """Rows of a written table in the order of writing; Spark deals files to tasks by size.
+
+    Rows that don't come straight from files stay as they are.
+    """
+    name = F.col("_metadata.file_name")
+    order = [F.length(name), name, F.col("_metadata.row_index")]  # part-100000 comes after part-99999
+    try:
+        placed = docs.select(*COLUMNS, F.struct(*order).alias("_place"))
+    except AnalysisException:
+        return docs
+    return placed.repartitionByRange("_place").sortWithinPartitions("_place").select(*COLUMNS)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenise and pack all documents; ``tokenizer_dir`` defaults to the environment's TOKENIZER_DIR."""
-    return packing.pack(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    """Tokenise and pack all documents in order; ``tokenizer_dir`` defaults to the environment's TOKENIZER_DIR."""
+    return packing.pack(in_written_order(docs), tokenizer_dir or os.environ["TOKENIZER_DIR"])
 
 
 STAGES = [

@@ -10,6 +10,9 @@ hardly any padding is left.
 Sequences that stay open at the end of a task are gathered and filled further
 by fewer tasks, until one task of bounded size closes the last.
 
+Sequences are numbered in the order of the rows.  A sequence that was filled later
+has the place of its earliest piece.
+
 Null and empty texts give the end token alone.  Rows are packed as they come,
 so repeated documents are packed repeatedly.
 """
@@ -92,19 +95,26 @@ def cut_lengths(n: int, capacity: int = CAPACITY) -> list[int]:
 class Bins:
     """Open sequences of one task, one for each class."""
 
-    def __init__(self, level: int, capacity: int):
-        self.next_id = (level << 56) | (TaskContext.get().partitionId() << 32)
+    def __init__(self, capacity: int):
+        self.next_id = TaskContext.get().partitionId() << 32
         self.capacity = capacity
         self.open: dict[int, list[list]] = {}
 
     def close(self, pieces: list[list]) -> list[list]:
-        at = 0
+        self.place(pieces[:1])
+        number, at = min(p[-2] for p in pieces if p[-2] is not None), 0
         for p in pieces:
-            p[-2:] = self.next_id, at
+            p[-2:] = number, at
             at += p[2]
-        self.next_id += 1
         return pieces
 
+    def place(self, pieces: list[list]) -> None:
+        """Number the pieces that have no place yet."""
+        for p in pieces:
+            if p[-2] is None:
+                p[-2] = self.next_id
+                self.next_id += 1
+
     def add(self, piece: list) -> list[list]:
         """Take a piece; return the pieces of its sequence if that is now full."""
         k = self.capacity // piece[2]
@@ -113,7 +123,9 @@ class Bins:
         return self.close(self.open.pop(k)) if len(held) == k else []
 
     def rest(self) -> list[list]:
-        return [p for held in self.open.values() for p in held]
+        left = [p for held in self.open.values() for p in held]
+        self.place(left)
+        return left
 
     def close_rest(self) -> Iterator[list]:
         """Put what is left into sequences by first fit, longest pieces first."""
@@ -152,7 +164,7 @@ def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY, keep_ids
     root = new_work_dir(spark, "packing")
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, bins = byte_bpe(tokenizer_dir), Bins(0, capacity)
+        encode, bins = byte_bpe(tokenizer_dir), Bins(capacity)
 
         def rows() -> Iterator[list]:
             for b in batches:
@@ -168,9 +180,9 @@ def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY, keep_ids
 
         return _batches(rows())
 
-    def further(level: int, last: bool) -> Callable:
+    def further(last: bool) -> Callable:
         def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bins = Bins(level, capacity)
+            bins = Bins(capacity)
 
             def rows() -> Iterator[list]:
                 for b in batches:
@@ -183,7 +195,7 @@ def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY, keep_ids
 
     def save(df: DataFrame, level: int) -> DataFrame:
         """Full and open sequences go to folders of their own, so that only the open ones are read again."""
-        df.withColumn("open", F.col("sequence_id").isNull()).write.partitionBy("open").parquet(f"{root}/{level}")
+        df.withColumn("open", F.col("offset").isNull()).write.partitionBy("open").parquet(f"{root}/{level}")
         return spark.read.schema(T.StructType([*PIECES, T.StructField("open", T.BooleanType())])).parquet(f"{root}/{level}")
 
     done, level, tasks = [], 0, 1 << 40
@@ -196,7 +208,8 @@ def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY, keep_ids
             break
         tasks = min(-(-pieces // GATHERED), max(1, tasks // 2))  # fewer each time
         level += 1
-        table = save(left.coalesce(tasks).mapInArrow(further(level, tasks == 1), PIECES), level)
+        left = left.repartitionByRange(tasks, "sequence_id") if tasks > 1 else left.coalesce(1)
+        table = save(left.sortWithinPartitions("sequence_id").mapInArrow(further(tasks == 1), PIECES), level)
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)

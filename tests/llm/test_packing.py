@@ -42,6 +42,7 @@ def test_gathers_open_sequences(documents, monkeypatch):
     """Several levels of tasks that fill what others left open."""
     monkeypatch.setattr(packing, "GATHERED", 100)
     rows = packing.pack(documents.repartition(12), os.environ["TOKENIZER_DIR"], keep_ids=False).collect()
+    assert {r["sequence_id"] >> 32 for r in rows} <= set(range(12))  # none is put behind the last task's
     total = sum(r["length"] for r in rows)
     assert total == sum({r["doc_id"]: r["doc_tokens"] for r in rows}.values())
     assert len({r["sequence_id"] for r in rows}) * packing.CAPACITY <= 1.03 * total + packing.CAPACITY
