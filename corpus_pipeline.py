@@ -26,6 +26,8 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language can be recognised: null texts and texts without a letter."""
     profiles = language.learn_profiles(docs.select("text", "lang", "doc_id"))
+    if not profiles:  # no labels to learn from, so nothing to compare with
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
     found = docs.select(*COLUMNS, language.predict_language(F.col("text"), profiles).alias("found"))
     return found.where(F.col("found.lang") != language.UNKNOWN).select(*COLUMNS)
 
