@@ -13,7 +13,8 @@ Rules (a value "misfits" its column when):
   as their decimal text);
 * a ``timestamp`` column holds anything but a string that parses as one;
 * a struct column holds a non-object; an array column a non-array or an
-  element that misfits the element type.
+  element that misfits the element type.  An object in an array misfits if any
+  of its fields does or isn't in the schema, so the whole array is rescued.
 
 A misfit reads null and its dotted path is rescued with its raw JSON text.
 Fields not in the schema (names compared exactly, case included) are rescued
@@ -86,22 +87,41 @@ def _leaf(v: Column, dtype: T.DataType, kind: Column | None = None) -> tuple[Col
 def _array(v: Column, dtype: T.ArrayType) -> tuple[Column, Column]:
     arr = F.when(F.schema_of_variant(v).startswith("ARRAY"), _as_array(v))
     et = dtype.elementType
-    if isinstance(et, (T.StructType, T.ArrayType, T.MapType)):
-        value = F.try_variant_get(v, "$", dtype.simpleString())
-        return value, value.isNotNull()
 
     def fits(e):
-        val, ok = _leaf(e, et)
+        val, ok = _element(e, et)
         return ~_present(e) | ok
 
     def conv(e):
-        val, ok = _leaf(e, et)
+        val, ok = _element(e, et)
         return F.when(_present(e), val).cast(et)
 
     ok = arr.isNotNull() & F.forall(arr, fits)
     return F.when(ok, F.transform(arr, conv)), ok
 
 
+def _element(v: Column, dtype: T.DataType) -> tuple[Column, Column]:
+    """(value, fits) for a value within an array; an object fits only if nothing of it would be lost."""
+    if isinstance(dtype, T.ArrayType):
+        return _array(v, dtype)
+    if not isinstance(dtype, (T.StructType, T.MapType)):
+        return _leaf(v, dtype)
+    m = F.when(_kind(v).startswith("OBJECT"), _as_map(v))
+    if isinstance(dtype, T.MapType):
+        ok = m.isNotNull() & F.forall(F.map_values(m), lambda x: ~_present(x) | _element(x, dtype.valueType)[1])
+        return F.when(ok, F.transform_values(m, lambda k, x: F.when(
+            _present(x), _element(x, dtype.valueType)[0]).cast(dtype.valueType))), ok
+    names = F.array(*[F.lit(f.name) for f in dtype.fields]).cast("array<string>")
+    ok = m.isNotNull() & F.forall(F.map_entries(m), lambda e: F.array_contains(names, e["key"]) | F.is_variant_null(e["value"]))
+    fields = []
+    for f in dtype.fields:
+        x = F.try_element_at(m, F.lit(f.name))
+        value, fits = _element(x, f.dataType)
+        ok = ok & (~_present(x) | fits)
+        fields.append(F.when(_present(x), value).cast(f.dataType).alias(f.name))
+    return F.when(ok, F.struct(*fields)), ok
+
+
 class _Staged:
     """Builds the parse in stages so each lookup is computed once per line.
 

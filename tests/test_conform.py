@@ -76,3 +76,16 @@ def test_values_of_one_rescued_path_stay_together(spark):
     df = spark.createDataFrame([('{"payload.y":1,"payload":{"y":2}}',)], "line string")
     rescued = json.loads(conform_json(df, LANDING_SCHEMA).first()._rescued_data)
     assert sorted(json.loads(rescued["payload.y"])) == [1, 2]
+
+
+def test_objects_in_arrays_lose_nothing(spark):
+    """An array is typed if all its objects fit, else rescued whole."""
+    schema = T.StructType.fromDDL("items array<struct<a: bigint, b: array<struct<c: string>>>>")
+    fit = ['[{"a":1,"b":[{"c":"x"}]},{"a":null},null,{}]', '[]']
+    misfit = ['[{"a":1},{"a":1.75}]', '[{"a":"x"}]', '[{"a":1,"new":2}]', '[{"A":1}]', '[{"b":[{"c":"x","d":1}]}]', '[3]']
+    df = spark.createDataFrame([(i, f'{{"items":{x}}}') for i, x in enumerate(fit + misfit)], "n int, line string")
+    rows = {r.n: r for r in conform_json(df, schema).collect()}
+    assert rows[0]["items"] == [(1, [("x",)]), (None, None), None, (None, None)] and rows[1]["items"] == []
+    assert rows[0]._rescued_data is None and rows[1]._rescued_data is None
+    for i, x in enumerate(misfit, len(fit)):
+        assert rows[i]["items"] is None and json.loads(json.loads(rows[i]._rescued_data)["items"]) == json.loads(x), x
