@@ -2,7 +2,8 @@
 
 A line is removed if it is navigation (many separators for its words), is
 boilerplate (one of ``PHRASES``), or ends without punctuation though it is long
-enough to be a sentence.  A document is kept if most of its words remain.
+enough to be a sentence.  In a paragraph wrapped at a fixed width only the last line
+needs punctuation.  A document is kept if most of its words remain.
 
 Before that, documents that are very short or repeat themselves are rejected
 by their counts.  A null text has no words and is rejected.
@@ -20,8 +21,12 @@ PHRASES = ("all rights reserved", "accept cookies", "cookie policy", "enable jav
            "privacy policy", "sign up for our newsletter", "terms of service", "terms of use")
 # Separators between the entries of a menu.
 SEPARATORS = r"(^|[\x20\t])[|»›•>·]($|[\x20\t])"
-# What may end a sentence: punctuation, then quotes or brackets.
-SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*[\x20\t\r]*$"""
+# What may end a sentence: punctuation, then quotes or brackets.  After Latin and East Asian marks come those of Indic,
+# Arabic, Syriac, Armenian, Ethiopic, Burmese, Khmer, Tibetan and Mongolian.  Thai and Lao mark no ends, so any letter may be one.
+SENTENCE_END = (r"""[.!?:;…‽。！？：；｡．।॥۔؟؛܀܁܂։՜՞።፧፨၊။។៕།༎᠃᠉\p{IsThai}\p{IsLao}]"""
+                r"""["'”’»“‘«›‹)\]）」』】》〉]*[\x20\t\r]*$""")
+# Paragraphs end before a blank line.
+PARAGRAPH = r"\n(?=[\x20\t\r]*(?:\n|\z))"
 SENTENCE_WORDS = 4
 LEAST_LEFT = 0.5
 LEAST_WORDS = 10
@@ -29,12 +34,37 @@ REPEAT_WINDOW = 5
 MOST_REPEATED = 0.2
 
 
-def keeps_line(line: Column) -> Column:
-    """Whether a line passes the line rules; blank lines do."""
+def ends_sentence(text: Column) -> Column:
+    """Whether the text ends with punctuation; only its last characters are searched, as the pattern is slow."""
+    return F.substring(F.rtrim(text), -64, 64).rlike(SENTENCE_END)
+
+
+def is_wrapped(lines: Column) -> Column:
+    """Whether the lines of a paragraph are as full as its width allows: the next line's first word never fits."""
+    width = F.array_max(F.transform(lines, lambda s: F.length(F.rtrim(s))))
+    facts = F.transform(lines, lambda s: F.struct(F.length(F.rtrim(s)).alias("n"), F.length(
+        F.substring_index(F.trim(s), " ", 1)).alias("first")))
+    # The paragraph's facts are values of one row each, so that they are computed once and not for every line.
+    return F.transform(F.array(F.struct(width.alias("width"), facts.alias("facts"))), lambda p: F.forall(
+        F.zip_with(F.slice(p["facts"], 1, F.size(p["facts"]) - 1), F.slice(p["facts"], 2, F.size(p["facts"])),
+                   lambda a, b: (a["n"] == 0) | (a["n"] + 1 + b["first"] > p["width"])), lambda full: full))[0]
+
+
+def clean_lines(text: Column) -> Column:
+    """The lines of a text that pass the line rules."""
+    paragraphs = F.transform(F.split(text, PARAGRAPH), lambda p: F.struct(F.split(p, "\n").alias("lines"), ends_sentence(
+        p).alias("ended")))
+    judged = F.transform(paragraphs, lambda p: F.struct(p["lines"].alias("lines"), (
+        p["ended"] & (F.size(p["lines"]) > 1) & is_wrapped(p["lines"])).alias("wrapped")))
+    return F.flatten(F.transform(judged, lambda p: F.filter(p["lines"], lambda s: keeps_line(s, p["wrapped"]))))
+
+
+def keeps_line(line: Column, wrapped: Column) -> Column:
+    """Whether a line passes the line rules; blank lines do.  ``wrapped``: it needs no punctuation."""
     words = F.regexp_count(line, F.lit(WORD))
     return ~((F.regexp_count(line, F.lit(SEPARATORS)) * 3 >= words) & (words > 0)
              | F.lower(line).rlike("|".join(PHRASES))
-             | (words >= SENTENCE_WORDS) & ~line.rlike(SENTENCE_END))
+             | (words >= SENTENCE_WORDS) & ~wrapped & ~ends_sentence(line))
 
 
 def apply_line_rules(docs: DataFrame) -> DataFrame:
@@ -73,7 +103,7 @@ def apply_line_rules(docs: DataFrame) -> DataFrame:
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("worded") - F.size(F.array_distinct("worded"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).alias("n_repeat_words"),
-        F.array_join(F.filter("lines", keeps_line), "\n").alias("clean_text"))
+        F.array_join(clean_lines(F.col("text")), "\n").alias("clean_text"))
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * int(MOST_REPEATED * 100))
     left = F.regexp_count("clean_text", F.lit(WORD))
     df = df.withColumn("base_failed", failed).withColumn(
