@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.llm import language, line_rules, mixing, neighbours, packing, repeats, secret_scan, sharding, simhash
+from eventlake.llm import (fill_in_middle, filter_audit, language, line_rules, mixing, neighbours, packing, quality_model,
+                           repeats, secret_scan, sharding, simhash)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +57,18 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def cleaned_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document passes the quality rules."""
     return line_rules.line_rules_report(_documents(spark, folder))
+
+
+def filled_in_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for learning to fill in a middle."""
+    return fill_in_middle.fill_in_middle_report(_documents(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document, as learned from the labelled ones."""
+    return quality_model.quality_report(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes from each source, in every order of the filters."""
+    return filter_audit.filter_audit_report(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
