@@ -202,36 +202,46 @@ def _one_per_path(entries: Column) -> Column:
             F.concat(F.lit("["), F.array_join(m["vs"], ","), F.lit("]"))).alias("v"))))
 
 
-def conform_json(df: DataFrame, schema: T.StructType, line_col: str = "line",
-                 rescue_col: str = RESCUE_COL, barrier: bool = True) -> DataFrame:
-    """Add the typed columns of ``schema`` and ``_rescued_data`` parsed from ``line_col``.
+class Conform:
+    """Adds the typed columns of ``schema`` and ``_rescued_data`` parsed from ``line_col``; other columns are kept.
 
-    The input's other columns are kept.
+    Building the expressions takes longer than planning a small job, so keep an
+    instance to apply it to many batches.
     """
-    keep = list(df.columns)
-    staged = df.withColumn("_v", parse_record(F.col(line_col)))
-    staged = staged.select(*keep, _as_map(F.col("_v")).alias("_m0"))
-    b = _Staged()
-    m = F.col("_m0")
-    cols = b.level("_m0", schema, "", m.isNotNull(), 0)
-    carried = keep + ["_m0"]
-    for stage in b.stages:
-        if stage:
-            staged = staged.select(*carried, *[c.alias(n) for n, c in stage])
-            carried = carried + [n for n, _ in stage]
-    empty = F.array().cast("array<struct<k:string,v:string>>")
-    checks = F.filter(F.array(*b.entries), lambda x: x.isNotNull()) if b.entries else empty
-    unknown = F.flatten(F.array(*[F.coalesce(u, empty) for u in b.unknown_levels]))
-    staged = staged.withColumn("_rescued", F.concat(checks, unknown))
-    rescued = F.col("_rescued")
-    rescue = (F.when(m.isNull(), F.to_json(F.create_map(F.lit("$"), F.col(line_col))))
-              .when(F.size(rescued) > 0, F.to_json(F.map_from_entries(_one_per_path(rescued)))))
-    if not barrier:
-        return staged.select(*keep, *cols, rescue.alias(rescue_col))
-    # The typed columns leave through a one-row generator: a filter on them
-    # (say, on the rescue column) then stays above it instead of being pushed
-    # below the stages with every staged lookup inlined into the condition.
-    return staged.select(*keep, F.inline(F.array(F.struct(*cols, rescue.alias(rescue_col)))))
+
+    def __init__(self, schema: T.StructType, line_col: str = "line", rescue_col: str = RESCUE_COL):
+        self.line = line_col
+        b = _Staged()
+        m = F.col("_m0")
+        self.parsed = _as_map(F.col("_v")).alias("_m0")
+        cols = b.level("_m0", schema, "", m.isNotNull(), 0)
+        self.stages = [[c.alias(n) for n, c in stage] for stage in b.stages if stage]
+        self.names = [[n for n, _ in stage] for stage in b.stages if stage]
+        empty = F.array().cast("array<struct<k:string,v:string>>")
+        checks = F.filter(F.array(*b.entries), lambda x: x.isNotNull()) if b.entries else empty
+        unknown = F.flatten(F.array(*[F.coalesce(u, empty) for u in b.unknown_levels]))
+        self.rescued = F.concat(checks, unknown)
+        rescued = F.col("_rescued")
+        rescue = (F.when(m.isNull(), F.to_json(F.create_map(F.lit("$"), F.col(line_col))))
+                  .when(F.size(rescued) > 0, F.to_json(F.map_from_entries(_one_per_path(rescued)))))
+        # The typed columns leave through a one-row generator: a filter on them
+        # (say, on the rescue column) then stays above it instead of being pushed
+        # below the stages with every staged lookup inlined into the condition.
+        self.typed = F.inline(F.array(F.struct(*cols, rescue.alias(rescue_col))))
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        keep = list(df.columns)
+        staged = df.withColumn("_v", parse_record(F.col(self.line))).select(*keep, self.parsed)
+        carried = keep + ["_m0"]
+        for stage, names in zip(self.stages, self.names):
+            staged = staged.select(*carried, *stage)
+            carried = carried + names
+        return staged.withColumn("_rescued", self.rescued).select(*keep, self.typed)
+
+
+def conform_json(df: DataFrame, schema: T.StructType, line_col: str = "line") -> DataFrame:
+    """``df`` with the typed columns of ``schema`` and ``_rescued_data`` parsed from ``line_col``."""
+    return Conform(schema, line_col)(df)
 
 
 def rescued_paths(rescue: Column) -> Column:

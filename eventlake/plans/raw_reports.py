@@ -49,7 +49,7 @@ def silver_events(spark: SparkSession, root: str) -> DataFrame:
     except StreamingQueryException as e:
         if "event_id_not_null" not in str(e):
             raise
-    return streams.read_batches(spark, table).select(*clean_plans.CLEAN_COLUMNS)
+    return streams.read_clean(spark, table, raw_events(spark, root))
 
 
 def silver_events_skip_keyless(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +57,7 @@ def silver_events_skip_keyless(spark: SparkSession, root: str) -> DataFrame:
     table = new_work_dir(spark, "silver")
     replay(raw_events(spark, root), "ingested_at",
            lambda raw: streams.start_silver(raw, table, f"{table}-checkpoint", strict=False))
-    return streams.read_batches(spark, table).select(*clean_plans.CLEAN_COLUMNS)
+    return streams.read_clean(spark, table, raw_events(spark, root))
 
 
 def gold_daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -243,7 +243,8 @@ def dedup_first_seen(spark: SparkSession, root: str) -> DataFrame:
     columns = ["event_id", "id", "payload", "ingested_at"]
     replay(raw_events(spark, root).select(*columns), "ingested_at", lambda raw: streams.start_first_seen(
         raw, "event_id", "ingested_at", table, f"{table}-checkpoint"))
-    return streams.read_batches(spark, table).select(*columns)
+    found = streams.read_batches(spark, table)
+    return (raw_events(spark, root).where(F.lit(False)) if found is None else found).select(*columns)
 
 
 def dedup_latest(spark: SparkSession, root: str) -> DataFrame:

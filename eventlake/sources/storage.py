@@ -25,6 +25,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).globStatus(p))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file by Hadoop's file system API, without a Spark job; an older one is replaced."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    out = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
 class CommitLog:
     """Manifest of committed table folders, one small JSON file per refresh.
 
