@@ -3,13 +3,14 @@
 :class:`Medallion` keeps its tables and progress under one table root:
 
 * ``bronze/`` raw rows, append-only, evolving schema, rescued misfits, lineage;
+* ``quarantine/`` rows that broke a rule with the action ``fail``;
 * ``silver/`` one row per event key, first delivery wins;
 * ``gold/`` daily counts, rebuilt from all of silver on each refresh;
 * ``_files/`` the files each refresh read (a path is read once);
 * ``_schema/`` field paths with the run that introduced them (the widened
   schema after every run can be rebuilt from it);
-* ``_metrics/`` per-run counts: rows, quality rule passes, keyless rows,
-  new keys;
+* ``_metrics/`` per-run counts: rows, quality rule passes, broken rules,
+  rows set aside, new keys;
 * ``_commits/`` the manifest that makes each refresh visible atomically.
 
 A refresh takes every pending scheduled run at once.  Files are assigned to
@@ -18,11 +19,20 @@ of the first run that delivered them, so catching up on many runs in one
 pass leaves exactly the tables that refreshing run by run would.  State is
 read back from storage on start, so a new process resumes where the last
 commit left off, and a refresh with no new files changes nothing.
+
+Rules with the action ``fail`` are tested on all new rows before anything is
+committed.  The first run with a row that breaks one stops the refresh with
+the names of all rules it breaks; runs before it are kept.  With ``on_fail``
+set to ``set_aside`` the refresh goes on without those rows: what breaks a
+rule of the raw layer enters no table, what breaks only one of the clean
+layer enters the raw table alone.  A row without a key always breaks
+``event_id_not_null``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +43,13 @@ from eventlake.functions.keys import resolve_key
 from eventlake.functions.timeutil import utc_date
 from eventlake.operators import schema as schema_ops
 from eventlake.operators.dedup import first_per_key
-from eventlake.operators.quality import Rule
+from eventlake.operators.quality import Rule, load_rules, rule_flags
 from eventlake.operators.rollup import daily_counts
 from eventlake.plans.bronze import LANDING_SCHEMA, bronze_from_lines, raw_schema
+from eventlake.session import new_work_dir
 from eventlake.sources import landing as L
-from eventlake.sources.storage import CommitLog, read_folders, write_folder
+from eventlake.sources.storage import CommitLog, path_exists, read_folders, write_folder
+from eventlake.sources.tables import read_table
 
 SILVER_SCHEMA = "event_id string, payload {payload}, source_file string, processed_at timestamp"
 GOLD_SCHEMA = T.StructType([T.StructField("event_date", T.DateType()),
@@ -54,19 +66,25 @@ _SUMMARY_SCHEMA = T.StructType([
 _ORDER = ["landed_at", "file_id", "line_number"]
 
 
+# Which tables a row enters: all, only the raw one, or none.
+_ENTERS_ALL, _ENTERS_RAW, _ENTERS_NONE = range(3)
+KEY_RULE = Rule("event_id_not_null", "silver", "event_id IS NOT NULL", "fail")
+
+
 @dataclass
 class RefreshResult:
+    """The number of the commit, if there was one, and how many runs it caught up on."""
+
     batch_id: int | None
     runs: int = 0
-    files: int = 0
-    bronze_rows: int = 0
-    silver_rows: int = 0
-    keyless_rows: int = 0
-    metrics: dict = field(default_factory=dict)
 
 
-class KeylessRowsError(RuntimeError):
-    """Raised in strict mode when a raw row has no key (rule event_id_not_null)."""
+class BrokenRulesError(RuntimeError):
+    """New rows break rules with the action ``fail``; ``names`` lists them."""
+
+    def __init__(self, run_id: int, names: list[str]):
+        super().__init__(f"run {run_id} has rows that break the quality rules {', '.join(names)}")
+        self.run_id, self.names = run_id, names
 
 
 class Medallion:
@@ -74,14 +92,15 @@ class Medallion:
 
     def __init__(self, spark: SparkSession, table_root: str, landing: L.Landing,
                  hints: dict[str, T.DataType] | None = None, rules: list[Rule] | None = None,
-                 frozen_schema: bool = False, on_keyless: str = "skip", landing_root: str = L.EVENTS_ROOT):
+                 frozen_schema: bool = False, on_fail: str = "set_aside", landing_root: str = L.EVENTS_ROOT):
         self.spark = spark
         self.root = table_root.rstrip("/")
         self.landing = landing
         self.hints = dict(hints or {})
         self.rules = [r for r in (rules or []) if r.layer == "bronze"]
+        self.fail_rules = [r for r in (rules or []) if r.action == "fail" and r.name != KEY_RULE.name] + [KEY_RULE]
         self.frozen = frozen_schema
-        self.on_keyless = on_keyless
+        self.on_fail = on_fail
         self.landing_root = landing_root
         self.log = CommitLog(spark, self.root)
 
@@ -89,15 +108,15 @@ class Medallion:
 
     def state(self) -> dict:
         return self.log.latest() or {"batch_id": 0, "last_run_id": None, "bronze": [], "silver": [],
-                                     "gold": None, "files": [], "schema": [], "metrics": []}
+                                     "quarantine": [], "gold": None, "files": [], "schema": [], "metrics": []}
 
     def table(self, name: str) -> DataFrame:
-        """Current committed rows of ``bronze``, ``silver``, ``gold`` or a log table."""
+        """Current committed rows of ``bronze``, ``quarantine``, ``silver``, ``gold`` or a log table."""
         st = self.state()
         if name == "gold":
             return self.spark.read.parquet(st["gold"]) if st["gold"] else \
                 self.spark.createDataFrame([], GOLD_SCHEMA)
-        if name == "bronze" and st["bronze"]:
+        if name in ("bronze", "quarantine") and st[name]:
             # Read by name into the current schema: column order as the table
             # grew, and columns added later read null on older rows.
             summary = read_folders(self.spark, st["schema"], _SUMMARY_SCHEMA)
@@ -106,7 +125,8 @@ class Medallion:
                                                  T.StructField("source_file", T.StringType()),
                                                  T.StructField("ingested_at", T.TimestampType()),
                                                  T.StructField("run_id", T.LongType())])
-            return read_folders(self.spark, st["bronze"], full)
+            full = full.add("broken_rules", T.ArrayType(T.StringType())) if name == "quarantine" else full
+            return read_folders(self.spark, st[name], full)
         df = read_folders(self.spark, st[name])
         if df is None:
             return self.spark.createDataFrame([], self._empty_schema(name))
@@ -117,7 +137,7 @@ class Medallion:
 
     def _empty_schema(self, name: str) -> T.StructType:
         base = self._schema_for([])
-        if name == "bronze":
+        if name in ("bronze", "quarantine"):
             return T.StructType(base.fields + [T.StructField(RESCUE_COL, T.StringType()),
                                                T.StructField("source_file", T.StringType()),
                                                T.StructField("ingested_at", T.TimestampType())])
@@ -144,7 +164,7 @@ class Medallion:
         if not last.n and st["batch_id"] > 0:
             return RefreshResult(batch_id=None)
         batch = st["batch_id"] + 1
-        tag = f"batch={batch:08d}"
+        tag = f"batch={batch:08d}-{uuid.uuid4().hex[:8]}"  # of its own, should two refreshes run at once
 
         # Files: not read before (by path), first version, first pending run after landing.
         cands = self.landing.root_files(self.landing_root)
@@ -166,22 +186,31 @@ class Medallion:
         summary = read_folders(self.spark, st["schema"] + [schema_path], _SUMMARY_SCHEMA)
         schema = self._schema_for(schema_ops.summary_rows(summary))
 
-        # Bronze: typed rows of this refresh's lines.
-        bronze_path = write_folder(bronze_from_lines(lines, schema, keep_lineage=True)
-                                   .drop("line", "file_id", "line_number"), f"{self.root}/bronze/{tag}")
-        bronze_new = self.spark.read.parquet(bronze_path)
-
-        # Silver: keys not stored yet; processed_at is the first run that delivered them.
-        keyed = bronze_new.select(resolve_key("event_id", "id").alias("event_id"), "payload", "source_file",
-                                  "ingested_at", "run_id")
-        if self.on_keyless == "fail":
-            bad = keyed.where(F.col("event_id").isNull()).agg(F.min("run_id")).first()[0]
-            if bad is not None:
+        # Typed rows of this refresh's lines, written in one pass to the folders of the tables that they may enter.
+        rows = self._with_broken_rules(bronze_from_lines(lines, schema, keep_lineage=True).drop("line", "file_id", "line_number"))
+        of_raw = [r.name for r in self.fail_rules if r.layer == "bronze"]
+        enters = (F.when(F.size("broken_rules") == 0, _ENTERS_ALL)
+                  .when(F.arrays_overlap("broken_rules", F.array(*map(F.lit, of_raw)).cast("array<string>")), _ENTERS_NONE)
+                  .otherwise(_ENTERS_RAW))
+        folder = f"{self.root}/bronze/{tag}"
+        rows.withColumn("enters", enters).write.partitionBy("enters").parquet(folder)
+        paths = {i: f"{folder}/enters={i}" for i in range(3) if path_exists(self.spark, f"{folder}/enters={i}")}
+        written = self.spark.read.schema(
+            T.StructType([*rows.schema.fields, T.StructField("enters", T.IntegerType())])).parquet(folder)
+        set_aside = written.where(F.col("enters") != _ENTERS_ALL)
+        if self.on_fail == "stop":
+            bad = set_aside.groupBy("run_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("broken_rules")))).alias(
+                "names")).orderBy("run_id").first()
+            if bad:
                 # The runs before it are good: they are kept, as if each run had been refreshed by itself.
-                before = pending.where(F.col("run_id") < bad)
+                before = pending.where(F.col("run_id") < bad.run_id)
                 if not before.isEmpty():
                     self.refresh(before)
-                raise KeylessRowsError(f"quality rule event_id_not_null failed: run {bad} has a row without a key")
+                raise BrokenRulesError(bad.run_id, bad.names)
+
+        # Silver: keys not stored yet; processed_at is the first run that delivered them.
+        keyed = written.where(F.col("enters") == _ENTERS_ALL).select(
+            resolve_key("event_id", "id").alias("event_id"), "payload", "source_file", "ingested_at", "run_id")
         firsts = first_per_key(keyed, "event_id", ["ingested_at"], ["payload", "source_file", "run_id"])
         stored = read_folders(self.spark, st["silver"])
         if stored is not None:
@@ -194,14 +223,18 @@ class Medallion:
             firsts.select("event_id", "payload", "source_file", F.col("ingested_at").alias("processed_at")),
             f"{self.root}/silver/{tag}")
 
-        # Per-run metrics: rows, rule passes, keyless rows, new keys.
-        new_keys = firsts.groupBy("run_id").agg(F.count(F.lit(1)).alias("new_keys"))
-        aggs = [F.count(F.lit(1)).alias("bronze_rows"),
-                F.count_if(F.col("event_id").isNull() & F.col("id").isNull()).alias("keyless_rows")]
-        aggs += [F.count_if(r.ok()).alias(f"passed__{r.name}") for r in self.rules]
-        per_run = bronze_new.groupBy("run_id").agg(*aggs)
-        metrics = (pending.select("run_id").join(per_run, "run_id", "left").join(new_keys, "run_id", "left")
-                   .na.fill(0))
+        # Per-run metrics: rows, rule passes, keyless rows, broken rules, new keys.
+        new_keys = self.spark.read.parquet(silver_path).groupBy(F.col("processed_at").alias("started_at")).agg(
+            F.count(F.lit(1)).alias("new_keys"))
+        in_raw = F.col("enters") != _ENTERS_NONE
+        aggs = [F.count_if(in_raw).alias("bronze_rows"),
+                F.count_if(F.col("event_id").isNull() & F.col("id").isNull()).alias("keyless_rows"),
+                F.count_if(F.size("broken_rules") > 0).alias("set_aside_rows"),
+                F.array_sort(F.array_distinct(F.flatten(F.collect_set("broken_rules")))).alias("broken_rules")]
+        aggs += [F.count_if(in_raw & r.ok()).alias(f"passed__{r.name}") for r in self.rules]
+        per_run = written.groupBy("run_id").agg(*aggs)
+        metrics = (pending.join(per_run, "run_id", "left").join(new_keys, "started_at", "left").drop("started_at")
+                   .na.fill(0).withColumn("broken_rules", F.coalesce("broken_rules", F.array().cast("array<string>"))))
         metrics_path = write_folder(metrics, f"{self.root}/_metrics/{tag}", 1)
 
         # Gold: rebuilt from all of silver, into a new folder.
@@ -209,28 +242,53 @@ class Medallion:
         gold_path = write_folder(daily_counts(silver_all, utc_date("processed_at")),
                                  f"{self.root}/gold/{tag}")
 
-        manifest = {"bronze": st["bronze"] + [bronze_path], "silver": st["silver"] + [silver_path],
+        manifest = {"bronze": st["bronze"] + [p for i, p in paths.items() if i != _ENTERS_NONE],
+                    "quarantine": st["quarantine"] + [p for i, p in paths.items() if i != _ENTERS_ALL], "silver": st["silver"] + [silver_path],
                     "gold": gold_path, "files": st["files"] + [plan_path],
                     "schema": st["schema"] + [schema_path], "metrics": st["metrics"] + [metrics_path]}
         self.log.commit(batch, int(last.m) if last.m is not None else (st["last_run_id"] or 0), manifest)
         return RefreshResult(batch_id=batch, runs=int(last.n))
 
+    def _with_broken_rules(self, rows: DataFrame) -> DataFrame:
+        """Add ``broken_rules``: the fail rules that a row breaks, in the raw table or as the clean table would hold it."""
+        flagged = rule_flags(rows.withColumn("processed_at", F.col("ingested_at")), self.fail_rules)
+        names = [F.when(~F.col(f"_ok_{i}"), F.lit(r.name)) for i, r in enumerate(self.fail_rules)]
+        return flagged.select(*rows.columns, F.array_compact(F.array(*names)).alias("broken_rules"))
+
     # -- maintenance ---------------------------------------------------------------
 
-    def compact(self, table: str = "bronze", files: int = 1) -> None:
-        """Rewrite a table's batch folders into one folder of ``files`` files.
+    def compact(self, table: str = "bronze") -> None:
+        """Rewrite a table's many batch folders into one, with files of the usual size.
 
         Rows are unchanged; the new folder replaces the old list in a new
         commit, so readers see either the old or the new files.  The file,
         schema and commit logs are untouched, so incremental reading goes on.
+        The daily table is one folder anyway and stays as it is.
         """
         st = self.state()
-        if len(st[table]) <= 1:
+        if table == "gold" or len(st[table]) <= 1:
             return
         batch = st["batch_id"] + 1
-        df = self.table(table)
-        path = write_folder(df, f"{self.root}/{table}/compact={batch:08d}", files)
-        manifest = {k: st[k] for k in ("bronze", "silver", "gold", "files", "schema", "metrics")}
-        manifest[table] = [path]
-        self.log.commit(batch, st["last_run_id"], manifest)
-
+        path = write_folder(self.table(table).hint("rebalance"), f"{self.root}/{table}/compact={batch:08d}")
+        manifest = {k: v for k, v in st.items() if k not in ("batch_id", "last_run_id")}
+        self.log.commit(batch, st["last_run_id"], manifest | {table: [path]})
+
+
+def refresh_stopped_by_fail_rules(spark: SparkSession, root: str, also: tuple[str, ...] = ("not_from_future",)) -> DataFrame:
+    """Per run: the fail rules that its rows break, the rows set aside, and those added to the raw and clean tables.
+
+    The refresh first stops at a run with such rows, with all tables as the run before
+    left them, and is then repeated with the rows set aside.  ``also`` names enabled
+    rules that count as fail rules whatever their action.
+    """
+    rules = [replace(r, action="fail") if r.name in also else r for r in load_rules(read_table(spark, root, "quality_rules"))]
+    runs = read_table(spark, root, "refresh_runs")
+    pipeline = Medallion(spark, new_work_dir(spark, "fail-rules"), L.Landing.from_tables(spark, root),
+                         schema_ops.hints_from(read_table(spark, root, "field_hints")), rules, on_fail="stop")
+    try:
+        pipeline.refresh(runs)
+    except BrokenRulesError:
+        pipeline.on_fail = "set_aside"
+        pipeline.refresh(runs)
+    return pipeline.table("metrics").select("run_id", "broken_rules", "set_aside_rows", F.col("bronze_rows").alias("raw_rows"),
+                                            F.col("new_keys").alias("clean_rows"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlake.plans.medallion import Medallion
 from eventlake.plans.refresh_jobs import refresh_pipeline
@@ -18,29 +19,38 @@ PUBLISHED = [
 ]
 
 
+def _columns(spark: SparkSession, schema: T.StructType) -> str:
+    """The columns as SQL, with names quoted at any depth."""
+    return spark.sparkContext._jvm.org.apache.spark.sql.types.DataType.fromJson(schema.json()).toDDL()
+
+
 def publish(pipeline: Medallion, database: str) -> None:
-    """Register the current raw, clean and daily tables in ``database``; call it after each refresh.
+    """Let the names in ``database`` show the current raw, clean and daily tables; call it after each refresh.
 
-    The tables are external: a folder of the pipeline is a partition, numbered
-    by ``part``, and no row is copied.  A table of the same name is replaced only
-    if it is external too, so that no files are lost.
+    Each name is a view of an external table that belongs to one refresh.  All tables
+    are made first, and only then the views are turned to them, each in one step.  So
+    readers always find the old or the new table, also when publishing fails.  No row is
+    copied.  A table or view of another origin is never replaced.
     """
-    spark = pipeline.spark
+    spark, state = pipeline.spark, pipeline.state()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    state = pipeline.state()
-    for layer, name, comment in PUBLISHED:
-        full = f"{database}.{name}"
-        if spark.catalog.tableExists(full):
-            if spark.catalog.getTable(full).tableType != "EXTERNAL":
-                raise ValueError(f"{full} exists and manages its own files; choose another database")
-            spark.sql(f"DROP TABLE {full}")
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pipeline.table(layer).schema.fields)
-        spark.sql(f"CREATE TABLE {full} ({columns}, part INT) USING parquet PARTITIONED BY (part) "
-                  f"LOCATION '{pipeline.root}/{layer}' COMMENT '{comment}' TBLPROPERTIES ('quality' = '{layer}')")
+    for layer, name, _ in PUBLISHED:
+        if spark.catalog.tableExists(f"{database}.{name}") and spark.sql(
+                f"SHOW TBLPROPERTIES {database}.{name}").where(f"key = 'quality' AND value = '{layer}'").isEmpty():
+            raise ValueError(f"{database}.{name} exists and was not published here; choose another database")
+        version = f"{database}.{name}_{state['batch_id']}"
+        if spark.catalog.tableExists(version):
+            spark.sql(f"DROP TABLE {version}")  # left by an earlier try; its files stay
+        spark.sql(f"CREATE TABLE {version} ({_columns(spark, pipeline.table(layer).schema)}, part INT) USING parquet "
+                  f"PARTITIONED BY (part) LOCATION '{pipeline.root}/{layer}'")
         folders = [state["gold"]] if layer == "gold" else state[layer]
         parts = " ".join(f"PARTITION (part = {i}) LOCATION '{path}'" for i, path in enumerate(folders) if path)
         if parts:
-            spark.sql(f"ALTER TABLE {full} ADD {parts}")
+            spark.sql(f"ALTER TABLE {version} ADD {parts}")
+    for layer, name, comment in PUBLISHED:
+        columns = ", ".join(f"`{c.replace('`', '``')}`" for c in pipeline.table(layer).columns)
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} COMMENT '{comment}' TBLPROPERTIES ('quality' = '{layer}') "
+                  f"AS SELECT {columns} FROM {database}.{name}_{state['batch_id']}")
 
 
 def published_tables(spark: SparkSession, database: str) -> DataFrame:

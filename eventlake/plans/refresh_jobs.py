@@ -25,7 +25,7 @@ from eventlake.sources.tables import read_table
 def refresh_pipeline(spark: SparkSession, root: str, table_root: str, landing: L.Landing | None = None) -> Medallion:
     """The refresh over the landing catalogue of ``root``, with its hints and rules."""
     hints = schema_ops.hints_from(read_table(spark, root, "field_hints"))
-    rules = load_rules(read_table(spark, root, "quality_rules"), layer="bronze")
+    rules = load_rules(read_table(spark, root, "quality_rules"))
     return Medallion(spark, table_root, landing or L.Landing.from_tables(spark, root), hints, rules)
 
 

@@ -6,7 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import types as T
 
-from eventlake.plans.medallion import KeylessRowsError, Medallion
+from eventlake.operators.quality import Rule
+from eventlake.plans.medallion import BrokenRulesError, Medallion
 from eventlake.plans.refresh_jobs import Backfill
 from eventlake.sources.landing import Landing, from_folder
 
@@ -66,8 +67,8 @@ def test_refresh_resume_and_noop(spark):
 
 def test_strict_mode_fails_on_keyless(spark):
     landing = _landing(spark, [(1, "file:///l/events/x.jsonl", T0 + H, ['{"payload":{"value":1}}'])])
-    m = Medallion(spark, tempfile.mkdtemp(), landing, HINTS, on_keyless="fail")
-    with pytest.raises(KeylessRowsError):
+    m = Medallion(spark, tempfile.mkdtemp(), landing, HINTS, on_fail="stop")
+    with pytest.raises(BrokenRulesError):
         m.refresh(_runs(spark, 1))
     assert m.table("silver").count() == 0
 
@@ -75,9 +76,9 @@ def test_strict_mode_fails_on_keyless(spark):
 def test_strict_mode_keeps_the_runs_before_a_keyless_row(spark):
     files = [(1, "file:///l/events/x.jsonl", T0 + H, ['{"event_id":"a"}']),
              (2, "file:///l/events/y.jsonl", T0 + 5 * H, ['{"event_id":"b"}', '{"payload":{"value":1}}'])]
-    m = Medallion(spark, tempfile.mkdtemp(), _landing(spark, files), HINTS, on_keyless="fail")
+    m = Medallion(spark, tempfile.mkdtemp(), _landing(spark, files), HINTS, on_fail="stop")
     for _ in range(2):
-        with pytest.raises(KeylessRowsError):
+        with pytest.raises(BrokenRulesError):
             m.refresh(_runs(spark, 3))
         assert [r.event_id for r in m.table("silver").collect()] == ["a"] == [r.event_id for r in m.table("bronze").collect()]
 
@@ -108,3 +109,43 @@ def test_from_folder_reads_subfolders(spark, tmp_path):
     assert lines == [(1, '{"event_id":"a"}'), (2, ""), (3, '{"event_id":"b"}')]
     f = landing.files.first()
     assert "sub%20dir" in f.file_path and f.line_ending == "crlf"
+
+
+FAIL_RULES = [Rule("value_not_negative", "bronze", "payload.value >= 0", "fail"), Rule("short_key", "silver", "length(event_id) < 3", "fail"),
+              Rule("known_source", "bronze", "payload.source IS NOT NULL", "warn")]
+BAD = [(1, "file:///l/events/x.jsonl", T0 + H, ['{"event_id":"a","payload":{"value":1}}']),
+       (2, "file:///l/events/y.jsonl", T0 + 5 * H, [
+           '{"event_id":"b","payload":{"value":-5}}', '{"id":"long key","payload":{"value":1}}', '{"event_id":"c","payload":{"value":2}}',
+           '{"payload":{"value":3}}', '{"event_id":"d"}']),
+       (3, "file:///l/events/z.jsonl", T0 + 9 * H, ['{"event_id":"b","payload":{"value":5}}'])]
+
+
+def test_any_fail_rule_stops_the_refresh_and_rows_can_be_set_aside(spark):
+    m = Medallion(spark, tempfile.mkdtemp(), _landing(spark, BAD), HINTS, FAIL_RULES, on_fail="stop")
+    for _ in range(2):
+        with pytest.raises(BrokenRulesError) as e:
+            m.refresh(_runs(spark, 3))
+        assert e.value.run_id == 2 and e.value.names == ["event_id_not_null", "short_key", "value_not_negative"]
+        assert [m.table(t).count() for t in ("bronze", "silver", "gold")] == [1, 1, 1]
+    m.on_fail = "set_aside"
+    m.refresh(_runs(spark, 3))
+    key = lambda r: r.event_id or r.id
+    assert sorted(str(key(r)) for r in m.table("bronze").collect()) == ["None", "a", "b", "c", "long key"]
+    assert {r.event_id: r.processed_at for r in m.table("silver").collect()} == {"a": T0 + 4 * H, "c": T0 + 8 * H, "b": T0 + 12 * H}
+    # A null result breaks a rule too: the row of "d" has no value.
+    assert sorted((str(key(r)), r.broken_rules) for r in m.table("quarantine").collect()) == [
+        ("None", ["short_key", "event_id_not_null"]), ("b", ["value_not_negative"]),
+        ("d", ["value_not_negative"]), ("long key", ["short_key"])]
+    metrics = {r.run_id: (r.bronze_rows, r.set_aside_rows, r.new_keys, len(r.broken_rules)) for r in m.table("metrics").collect()}
+    assert metrics == {1: (1, 0, 1, 0), 2: (3, 4, 1, 3), 3: (1, 0, 1, 0)}
+
+
+def test_compaction_leaves_all_tables_as_they_are(spark):
+    m = Medallion(spark, tempfile.mkdtemp(), _landing(spark, FILES), HINTS)
+    for n in (1, 2, 3):
+        m.refresh(_runs(spark, n))
+    tables = lambda: [sorted(map(str, m.table(t).collect())) for t in ("bronze", "silver", "gold")]
+    before = tables()
+    for t in ("bronze", "silver", "gold"):
+        m.compact(t)
+    assert tables() == before and len(m.state()["bronze"]) == len(m.state()["silver"]) == 1
