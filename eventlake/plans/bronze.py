@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from eventlake.functions.json_conform import RESCUE_COL, conform_json, is_blank, parse_record, rescued_paths
 from eventlake.operators import schema as schema_ops
+from eventlake.session import stored
 from eventlake.sources import landing as L
 from eventlake.sources.tables import read_table
 
@@ -270,19 +271,6 @@ def refresh_freshness_by_run(spark: SparkSession, root: str) -> DataFrame:
                     "max_wait_seconds", "mean_wait_seconds"))
 
 
-def bronze_quarantine_split(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows that did not fit, with their original text, as the quarantine table."""
-    return quarantine_of(bronze_rows(spark, root, keep_lineage=True))
-
-
-def quarantine_of(bronze_with_lines: DataFrame) -> DataFrame:
-    """Quarantine rows of raw rows that kept their lines (``keep_lineage``)."""
-    unparseable = F.array_contains(F.json_object_keys(RESCUE_COL), "$")
-    return (bronze_with_lines.where(F.col(RESCUE_COL).isNotNull())
-            .select("source_file", "line_number", "line",
-                    F.when(unparseable, "unparseable").otherwise("misfit").alias("reason"), "ingested_at"))
-
-
 def bronze_valid_json_metrics(spark: SparkSession, root: str, rule_name: str = "valid_json") -> DataFrame:
     """Per refresh run: raw rows appended, and how many pass and fail the valid_json rule."""
     rules = read_table(spark, root, "quality_rules").where(F.col("rule_name") == rule_name)
@@ -291,7 +279,8 @@ def bronze_valid_json_metrics(spark: SparkSession, root: str, rule_name: str = "
     b = bronze_rows(spark, root, keep_lineage=True)
     per_run = b.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"), F.count_if(ok).alias("passed"))
     runs = read_table(spark, root, "refresh_runs").select("run_id")
-    return (runs.join(per_run, "run_id", "left")
-            .select("run_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                    F.coalesce("passed", F.lit(0)).cast("bigint").alias("passed"))
-            .withColumn("failed", F.col("rows") - F.col("passed")))
+    counts = (runs.join(per_run, "run_id", "left")
+              .select("run_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+                      F.coalesce("passed", F.lit(0)).cast("bigint").alias("passed"))
+              .withColumn("failed", F.col("rows") - F.col("passed")))
+    return stored(counts, "valid-json-counts")

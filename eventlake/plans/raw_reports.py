@@ -17,7 +17,7 @@ from eventlake.functions.timeutil import seconds_between, utc_date
 from eventlake.operators import dedup, quality, sketches, windows
 from eventlake.operators.components import connected_components
 from eventlake.plans import clean as clean_plans
-from eventlake.session import new_work_dir
+from eventlake.session import new_work_dir, stored
 from eventlake.sources.tables import raw_events, read_table
 from eventlake.streaming import jobs as streams
 from eventlake.streaming.replay import replay
@@ -318,9 +318,9 @@ def quality_rule_violations(spark: SparkSession, root: str) -> DataFrame:
     failing = F.array(*[F.when(~F.col(f"_ok_{i}"), F.struct(F.lit(r.name).alias("rule_name"),
                                                               F.lit(r.action).alias("action")))
                         for i, r in enumerate(rules)])
-    return (flagged.select("event_id", "id", "ingested_at", source_file(raw.columns).alias("source_file"),
-                           F.explode(F.filter(failing, lambda x: x.isNotNull())).alias("r"))
-            .select("r.rule_name", "r.action", "event_id", "id", "ingested_at", "source_file"))
+    return stored(flagged.select("event_id", "id", "ingested_at", source_file(raw.columns).alias("source_file"),
+                                 F.explode(F.filter(failing, lambda x: x.isNotNull())).alias("r"))
+                  .select("r.rule_name", "r.action", "event_id", "id", "ingested_at", "source_file"), "rule-violations")
 
 
 def rule_failure_rate_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -351,15 +351,30 @@ def source_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
                  F.count_if(any_fail).alias("failing_rows")))
 
 
-def raw_events_drop_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows kept by every enabled bronze drop rule; removals are observed per rule."""
-    rules = _rules(spark, root, layer="bronze", action="drop")
-    raw = raw_events(spark, root)
-    observed, _ = quality.observe_rules(raw, rules, "drop_rules")
+def apply_drop_rules(rows: DataFrame, rules: list[quality.Rule]) -> tuple[DataFrame, DataFrame]:
+    """Store the rows that pass all ``rules``, and how many each rule removed; a row may break several."""
+    observed, seen = quality.observe_rules(rows, rules, "drop_rules")
     keep = F.lit(True)
     for r in rules:
         keep = keep & r.ok()
-    return observed.where(keep)
+    kept = stored(observed.where(keep), "kept-rows")
+    counts = seen.get
+    return kept, stored(rows.sparkSession.createDataFrame(
+        [(r.name, counts["rows"] - counts[f"{r.name}__passed"]) for r in rules], "rule_name string, dropped_rows bigint"), "dropped-rows")
+
+
+def raw_events_drop_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows kept by every enabled bronze drop rule; the removals of each rule are stored beside them."""
+    return apply_drop_rules(raw_events(spark, root), _rules(spark, root, layer="bronze", action="drop"))[0]
+
+
+def event_day_count_changes(spark: SparkSession, root: str) -> DataFrame:
+    """For each load, the event days whose number of distinct keys it changed, with the number before and after."""
+    table = new_work_dir(spark, "day_changes")
+    rows = raw_events(spark, root).select(_key().alias("event_key"), "ts", "ingested_at")
+    replay(rows, "ingested_at", lambda raw: streams.start_day_changes(
+        raw, "event_key", "ts", "ingested_at", table, f"{table}-checkpoint"))
+    return streams.read_day_changes(spark, table)
 
 
 # --- event time ---------------------------------------------------------------

@@ -56,7 +56,7 @@ def reference_queries() -> dict[str, str]:
             "field_completeness_daily", "resolve_event_key", "event_version_history", "redelivery_changes",
             "fallback_key_collisions", "key_alias_groups", "drop_exact_repeats", "late_event_monitor",
             "hourly_event_windows", "sliding_event_windows", "source_activity_sessions", "stale_mtime_files",
-            "overwritten_files_ignored", "duplicate_file_content", "refresh_freshness_by_run"]
+            "overwritten_files_ignored", "duplicate_file_content", "refresh_freshness_by_run", "event_day_count_changes"]
     out = {n: load(n) for n in same}
     out["gold_daily_counts_ordered"] = load("gold_daily_event_counts")
     out["streaming_gold_counts"] = load("gold_daily_event_counts")

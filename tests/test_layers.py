@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from eventlake.plans import bronze, raw_reports, refresh_jobs
+from eventlake.plans import bronze, quarantine, raw_reports, refresh_jobs
 from tests.compare import duck, norm
 
 
@@ -93,7 +93,7 @@ def test_latest_and_first_seen_picks(spark, small_dir, con):
 
 def test_quarantine_and_rule_metrics_account_for_every_row(spark, small_dir):
     b = bronze.bronze_events(spark, small_dir)
-    q = bronze.bronze_quarantine_split(spark, small_dir)
+    q = quarantine.bronze_quarantine_split(spark, small_dir)
     assert q.count() == b.where(F.col("_rescued_data").isNotNull()).count()
     assert set(r.reason for r in q.select("reason").distinct().collect()) <= {"unparseable", "misfit"}
     m = bronze.bronze_valid_json_metrics(spark, small_dir).agg(F.sum("rows"), F.sum("passed")).first()
