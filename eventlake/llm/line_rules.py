@@ -1,7 +1,7 @@
 """Clean texts line by line, then reject documents that lose too much.
 
 A line is removed if it is navigation (many separators for its words), is
-boilerplate (one of ``PHRASES``), or ends without punctuation though it is long
+boilerplate (``PHRASES`` make up a third of it or more), or ends without punctuation though it is long
 enough to be a sentence.  In a paragraph wrapped at a fixed width only the last line
 needs punctuation.  A document is kept if most of its words remain.
 
@@ -21,10 +21,11 @@ PHRASES = ("all rights reserved", "accept cookies", "cookie policy", "enable jav
            "privacy policy", "sign up for our newsletter", "terms of service", "terms of use")
 # Separators between the entries of a menu.
 SEPARATORS = r"(^|[\x20\t])[|»›•>·]($|[\x20\t])"
-# What may end a sentence: punctuation, then quotes or brackets.  After Latin and East Asian marks come those of Indic,
+# What may end a sentence.  After Latin and East Asian marks come those of Indic,
 # Arabic, Syriac, Armenian, Ethiopic, Burmese, Khmer, Tibetan and Mongolian.  Thai and Lao mark no ends, so any letter may be one.
-SENTENCE_END = (r"""[.!?:;…‽。！？：；｡．।॥۔؟؛܀܁܂։՜՞።፧፨၊။។៕།༎᠃᠉\p{IsThai}\p{IsLao}]"""
-                r"""["'”’»“‘«›‹)\]）」』】》〉]*[\x20\t\r]*$""")
+SENTENCE_END = r"""[.!?:;…‽。！？：；｡．।॥۔؟؛܀܁܂։՜՞።፧፨၊။។៕།༎᠃᠉\p{IsThai}\p{IsLao}]"""
+# What may follow the end: quotes, brackets and white space.
+CLOSING = "\"'”’»“‘«›‹)]）」』】》〉 \t\r\n"
 # Paragraphs end before a blank line.
 PARAGRAPH = r"\n(?=[\x20\t\r]*(?:\n|\z))"
 SENTENCE_WORDS = 4
@@ -35,8 +36,8 @@ MOST_REPEATED = 0.2
 
 
 def ends_sentence(text: Column) -> Column:
-    """Whether the text ends with punctuation; only its last characters are searched, as the pattern is slow."""
-    return F.substring(F.rtrim(text), -64, 64).rlike(SENTENCE_END)
+    """Whether the text ends with punctuation, but for quotes, brackets and white space."""
+    return F.right(F.rtrim(text, F.lit(CLOSING)), F.lit(1)).rlike(SENTENCE_END)
 
 
 def is_wrapped(lines: Column) -> Column:
@@ -59,11 +60,18 @@ def clean_lines(text: Column) -> Column:
     return F.flatten(F.transform(judged, lambda p: F.filter(p["lines"], lambda s: keeps_line(s, p["wrapped"]))))
 
 
+def is_boilerplate(line: Column, words: Column) -> Column:
+    """Whether the phrases of notices are a third of the line's words or more; prose may mention them."""
+    phrases = f"({'|'.join(PHRASES)})" + r"[^\x20\x09-\x0D]*"
+    rest = F.regexp_count(F.regexp_replace(F.lower(line), phrases, " "), F.lit(WORD))
+    return F.when(F.lower(line).rlike(phrases), rest * 3 <= words * 2).otherwise(False)
+
+
 def keeps_line(line: Column, wrapped: Column) -> Column:
     """Whether a line passes the line rules; blank lines do.  ``wrapped``: it needs no punctuation."""
     words = F.regexp_count(line, F.lit(WORD))
     return ~((F.regexp_count(line, F.lit(SEPARATORS)) * 3 >= words) & (words > 0)
-             | F.lower(line).rlike("|".join(PHRASES))
+             | is_boilerplate(line, words)
              | (words >= SENTENCE_WORDS) & ~wrapped & ~ends_sentence(line))
 
 

@@ -57,8 +57,10 @@ _LONG_RUN = re.compile(r"\s{500}|\S{500}")
 
 
 @cache
-def byte_bpe(folder: str) -> Callable[[str], np.ndarray]:
-    """The encoder of ``byte_bpe_50k`` in ``folder``; strings of special tokens count as ordinary text.
+def byte_bpe(folder: str, special: bool = False) -> Callable[[str], np.ndarray]:
+    """The encoder of ``byte_bpe_50k`` in ``folder``.
+
+    Strings of special tokens count as ordinary text, or with ``special`` as those tokens.
 
     Two libraries give the same ids: one is several times as fast on ordinary
     texts, the other stays linear on long runs without a break.
@@ -70,10 +72,11 @@ def byte_bpe(folder: str) -> Callable[[str], np.ndarray]:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
     quick = tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
     steady = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    steady.encode_special_tokens = True
+    steady.encode_special_tokens = not special
+    marks = [t.content for t in steady.get_added_tokens_decoder().values()] if special else []
 
     def encode(text: str) -> np.ndarray:
-        if _LONG_RUN.search(text):
+        if any(m in text for m in marks) or _LONG_RUN.search(text):
             return np.array(steady.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
         return np.array(quick.encode_ordinary(text), dtype=np.uint32)
 
@@ -153,18 +156,20 @@ def _batches(rows: Iterator[list], at_once: int = 20_000) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(zip(*held), _ARROW)], schema=_ARROW)
 
 
-def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY, keep_ids: bool = True) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY, keep_ids: bool = True,
+         special: bool = False) -> DataFrame:
     """Cut and pack all documents (``doc_id``, ``text``); one row a piece.
 
     ``start`` and ``length`` say which tokens of its document a piece holds,
     ``sequence_id`` and ``offset`` where they go, ``ids_crc32`` guards them.
-    ``ids`` holds the tokens, or null without ``keep_ids``.
+    ``ids`` holds the tokens, or null without ``keep_ids``.  With ``special`` the
+    texts may hold special tokens, which is only safe for texts of one's own.
     """
     spark = docs.sparkSession
     root = new_work_dir(spark, "packing")
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, bins = byte_bpe(tokenizer_dir), Bins(capacity)
+        encode, bins = byte_bpe(tokenizer_dir, special), Bins(capacity)
 
         def rows() -> Iterator[list]:
             for b in batches:
@@ -217,5 +222,5 @@ def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY, keep_ids
 
 
 def packing_report(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
-    """Every piece with its place in a sequence and a checksum of its tokens."""
-    return pack(docs, tokenizer_dir, keep_ids=False).drop("ids")
+    """Every piece with its place in a sequence and a checksum of its tokens, special ones included."""
+    return pack(docs, tokenizer_dir, keep_ids=False, special=True).drop("ids")

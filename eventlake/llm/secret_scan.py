@@ -74,35 +74,54 @@ def random_windows(run: str, least: float) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def uncovered(spans: list[tuple[int, int]], known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of ``spans`` that no span of ``known`` covers; both are sorted, and ``spans`` don't overlap."""
+    at = 0
+    for a, b in spans:
+        while at < len(known) and known[at][1] <= a:
+            at += 1
+        k = at
+        while a < b and k < len(known) and known[k][0] < b:
+            if a < known[k][0]:
+                yield a, known[k][0]
+            a = max(a, known[k][1])
+            k += 1
+        if a < b:
+            yield a, b
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sorted spans without overlap that cover the same characters."""
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(spans):
+        if out and a <= out[-1][1]:
+            out[-1] = out[-1][0], max(b, out[-1][1])
+        else:
+            out.append((a, b))
+    return out
+
+
 def find_secrets(text: str | None, allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[tuple[int, int, str]]:
     """Spans (start, end, kind) in code points, by start and then by the order of ``KINDS``.
 
-    Matches of one pattern don't overlap each other, those of two may.  An
-    entropy span is left out where a pattern's span overlaps it.
+    Matches of one pattern don't overlap each other, those of two may.  Entropy
+    spans hold what no pattern's span covers.
     """
     if not text:
         return []
     found = [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text)]
     found += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
-    taken = sorted(found)
+    spans: list[tuple[int, int]] = []
     for m in _CANDIDATE.finditer(text):
         if any(a.fullmatch(m[0]) for a in allowed):
             continue
-        spans: list[tuple[int, int]] = []
         for pattern, least in CLASSES:
             for run in pattern.finditer(m[0]):
                 spans += [(m.start() + run.start() + a, m.start() + run.start() + b)
                           for a, b in random_windows(run[0], least)]
-        spans.sort()
-        merged: list[list[int]] = []
-        for a, b in spans:
-            if merged and a <= merged[-1][1]:
-                merged[-1][1] = max(b, merged[-1][1])
-            else:
-                merged.append([a, b])
-        known = [x for x in taken if x[0] < m.end() and x[1] > m.start()] if merged else []
-        found += [(a, b, "entropy") for a, b in merged if not any(s < b and e > a for s, e, _ in known)]
+    known = _merged([x[:2] for x in found])
+    found += [(a, b, "entropy") for a, b in uncovered(_merged(spans), known)]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
 
 
@@ -122,7 +141,7 @@ def redact(text: Column, mask: str = "[secret]") -> Column:
     def clean(text: str | None) -> str | None:
         parts, at = [], 0
         for a, b, _ in find_secrets(text):
-            if a >= at:
+            if a > at or not parts:
                 parts += [text[at:a], mask]
             at = max(at, b)
         return "".join([*parts, text[at:]]) if parts else text

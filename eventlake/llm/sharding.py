@@ -56,9 +56,18 @@ def _scaled(dim: Column, low: float, high: float) -> Column:
     return F.coalesce(F.least(F.floor((dim - low) / wide * (VALUES - 1)) + 1, F.lit(VALUES - 1)), F.lit(0)).cast("int")
 
 
-def name_value(name: Column) -> Column:
-    """A number that orders strings by their first six bytes, so that equal names stay together."""
-    return F.conv(F.rpad(F.substring(F.hex(name), 1, 12), 12, "0"), 16, 10).cast("double")
+def with_rank(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the strings of column ``name`` replaced by their ranks among the distinct ones; null stays null.
+
+    The names are sorted by range, so that no task holds them all.
+    """
+    names = stored(rows.select(F.col(name).alias("_name")).where("_name is not null").distinct().repartitionByRange("_name")
+                   .sortWithinPartitions("_name").select("_name", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id()
+                                                         .bitwiseAND((1 << 33) - 1).alias("_at")), "sorted-names")
+    sizes = names.groupBy("_part").agg(F.count("*").alias("_n"))  # one row a task
+    before = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before"))
+    ranks = names.join(before, "_part").select("_name", (F.col("_at") + F.col("_before")).alias("_rank"))
+    return rows.join(ranks, F.col(name) == F.col("_name"), "left").withColumn(name, F.col("_rank")).drop("_name", "_rank")
 
 
 def kd_shards(rows: DataFrame, key: str, size: str, dims: list[str], shards: int = SHARDS) -> DataFrame:
@@ -111,8 +120,8 @@ def sharding_report(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Deal all documents by source, language and size; ``grown_shard`` is null, as more shards mean another tree."""
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = stored(docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
-                              F.crc32(text).alias("text_crc32"), name_value(F.col("source")).alias("source"),
-                              name_value(F.col("lang")).alias("lang")), "sharding")
+                              F.crc32(text).alias("text_crc32"), "source", "lang"), "sharding-names")
+    rows = stored(with_rank(with_rank(rows, "source"), "lang"), "sharding")
     dealt = kd_shards(rows.withColumn("log_size", F.log("size")), "doc_id", "size", ["source", "lang", "log_size"], shards)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"),
                         F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))

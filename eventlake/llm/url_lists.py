@@ -31,7 +31,7 @@ def host_of(url: Column) -> Column:
 def validity(entries: DataFrame) -> DataFrame:
     """Intervals ``since`` to ``until`` (exclusive, null: still valid) from events ``list, host, action, dated``."""
     events = entries.where(F.col("list").isNotNull() & F.col("host").isNotNull() & F.col("dated").isNotNull()).groupBy(
-        "list", F.lower("host").alias("domain"), F.col("dated").alias("since")).agg(
+        "list", F.rtrim(F.lower("host"), F.lit(".")).alias("domain"), F.col("dated").alias("since")).agg(
         F.max(F.coalesce(F.col("action") == "add", F.lit(False))).alias("valid"))
     own = Window.partitionBy("list", "domain").orderBy("since")
     turns = events.withColumn("before", F.lag("valid").over(own)).where(~F.col("before").eqNullSafe(F.col("valid")))

@@ -38,6 +38,18 @@ def test_round_trip(name, request):
     assert len(sequences) * packing.CAPACITY <= 1.03 * total + packing.CAPACITY
 
 
+def test_special_tokens_in_texts(odd_documents):
+    """The report gives the ids of a plain call of the tokenizer, where strings of special tokens are those tokens."""
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    assert 50256 in tokenizer.encode("a <|endoftext|>", add_special_tokens=False).ids
+    tokens = {r["doc_id"]: r["doc_tokens"] for r in packing.packing_report(odd_documents, folder).collect()}
+    assert tokens == {r["doc_id"]: len(tokenizer.encode(r["text"] or "", add_special_tokens=False).ids) + 1
+                      for r in odd_documents.collect()}
+    assert packing.byte_bpe(folder, True)("a <|endoftext|> b").tolist() == tokenizer.encode(
+        "a <|endoftext|> b", add_special_tokens=False).ids
+
+
 def test_gathers_open_sequences(documents, monkeypatch):
     """Several levels of tasks that fill what others left open."""
     monkeypatch.setattr(packing, "GATHERED", 100)
