@@ -6,7 +6,8 @@ last returns pieces of tokens with their places in sequences.  ``run`` writes ea
 stage's result to a table in the shared folder and starts the next from it.
 
 Rows with a null in any column, repeated rows and empty tables pass through all
-stages; the stages say what becomes of them.
+stages; the stages say what becomes of them.  Documents without an id are never near-duplicates
+of others, and stay.
 """
 
 from __future__ import annotations
@@ -24,18 +25,22 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: null texts and texts without a letter."""
+    """Set ``lang`` to the language of the text, and drop documents without one: null texts and texts without a letter.
+
+    Without any labels to learn from, ``lang`` stays null.
+    """
     profiles = language.learn_profiles(docs.select("text", "lang", "doc_id"))
     if not profiles:  # no labels to learn from, so nothing to compare with
         return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
-    found = docs.select(*COLUMNS, language.predict_language(F.col("text"), profiles).alias("found"))
-    return found.where(F.col("found.lang") != language.UNKNOWN).select(*COLUMNS)
+    found = docs.select("doc_id", "text", language.predict_language(F.col("text"), profiles)["lang"].alias("lang"), "source", "n_chars")
+    return found.where(F.col("lang") != language.UNKNOWN)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates; repeated rows stay once."""
     first = simhash.near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
+    return kept.unionByName(docs.where("doc_id is null").select(*COLUMNS))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,9 +53,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents so that the sources meet their shares, in the order of training.
 
     Documents stay whole: a pass that takes half of a document or more takes all of it.
+    Rows that share an id are copies of one document, each with its own part in the mix;
+    without an id, rows that share a text are.
     """
-    mixed = mixing.copies(mixing.mix(docs))
-    return docs.join(mixed, "doc_id").repartitionByRange("position").sortWithinPartitions("position").select(*COLUMNS)
+    docs = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.md5("text"))))
+    mixed = mixing.copies(mixing.mix(docs.select(F.col("_key").alias("doc_id"), "text", "source"))).withColumnRenamed("doc_id", "_key")
+    return docs.dropDuplicates(["_key"]).join(mixed, "_key").repartitionByRange("position").sortWithinPartitions(
+        "position").select(*COLUMNS)
 
 
 def in_written_order(docs: DataFrame) -> DataFrame:
