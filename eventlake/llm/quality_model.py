@@ -98,16 +98,19 @@ def train(examples: list[tuple[int, np.ndarray, np.ndarray]], seed: int = 0) ->
     return vectors @ (layer[:, 1] - layer[:, 0])
 
 
-def learn_quality(examples: DataFrame) -> np.ndarray:
-    """Train on ``examples`` (``doc_id``, ``text``, ``label`` 0 or 1); the result goes to :func:`quality_score`.
+def learn_quality(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Train on the texts of ``docs`` (``doc_id``, ``text``) that have a ``label`` of 0 or 1 in ``labels``.
 
-    Features are counted by all tasks.  One task trains, on a sample of bounded size
-    that depends only on ids.
+    The result goes to :func:`quality_score`.  Features are counted by all tasks.  One
+    task trains, on a sample of bounded size that depends only on ids, so other texts
+    stay where they are.
     """
-    examples = examples.where("label in (0, 1)").select(F.xxhash64("doc_id").alias("draw"), F.col("label").cast("int"), "text")
-    size = examples.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > SAMPLED_CHARACTERS:
-        examples = examples.where(F.pmod("draw", F.lit(1 << 30)) < int((1 << 30) * SAMPLED_CHARACTERS / size))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    labels = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int"))
+    size = docs.select("doc_id", F.length("text").alias("size")).join(labels, "doc_id").agg(F.sum("size")).first()[0] or 0
+    sampled = draw < int((1 << 30) * min(1, SAMPLED_CHARACTERS / max(1, size)))
+    examples = docs.select("doc_id", "text").where(sampled).join(labels.where(sampled), "doc_id").select(
+        draw.alias("draw"), "label", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -146,6 +149,6 @@ def held_out(doc_id: Column) -> Column:
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The score of each document by a model that learned from the labelled documents that aren't held out."""
     known = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("quality").alias("label"))
-    model = learn_quality(docs.select("doc_id", "text").join(known, "doc_id"))
+    model = learn_quality(docs, known)
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
