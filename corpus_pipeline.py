@@ -32,8 +32,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     profiles = language.learn_profiles(docs.select("text", "lang", "doc_id"))
     if not profiles:  # no labels to learn from, so nothing to compare with
         return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
-    found = docs.select("doc_id", "text", language.predict_language(F.col("text"), profiles)["lang"].alias("lang"), "source", "n_chars")
-    return found.where(F.col("lang") != language.UNKNOWN)
+    # Generated, so that the condition below doesn't predict every language a second time.
+    found = docs.select(*COLUMNS, F.explode(F.array(language.predict_language(F.col("text"), profiles)["lang"])).alias("found"))
+    return found.where(F.col("found") != language.UNKNOWN).withColumn("lang", F.col("found")).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
