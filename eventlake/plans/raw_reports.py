@@ -100,7 +100,7 @@ def silver_partitioned_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Clean table stored with one folder per processing date, read back."""
     clean = clean_plans.clean_first_seen(raw_events(spark, root)).withColumn("event_date", utc_date("processed_at"))
     path = new_work_dir(spark, "silver_by_date")
-    clean.write.mode("overwrite").partitionBy("event_date").parquet(path)
+    clean.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
     return spark.read.parquet(path).select("event_id", "payload", "source_file", "processed_at", "event_date")
 
 
