@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,15 @@ FILE_DETAILS = "struct<file_path:string,file_size:bigint,file_modification_time:
 _FIELDS = "batch_id long, path string, kinds array<string>, first_seen array<string>"
 
 
+def recorded_path(spark: SparkSession, folder: str, recorded_as: str | None = None) -> Column:
+    """The path of the file that a row of ``folder`` comes from, with ``recorded_as`` in place of the folder."""
+    path = F.col("_metadata.file_path")
+    if not recorded_as:
+        return path
+    own = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getRawPath()
+    return F.concat(F.lit(recorded_as.rstrip("/") + "/"), F.substring_index(path, own.rstrip("/") + "/", -1))
+
+
 class RawTable:
     """The raw table in folder ``root``; ``hints`` give types of known fields, ``rules`` are counted for each load."""
 
@@ -97,10 +106,7 @@ class RawTable:
         ``at`` is the time of loading, now by default.  ``recorded_as`` takes the place
         of ``folder`` in the stored paths, say where executors see it under another name.
         """
-        path = F.col("_metadata.file_path")
-        if recorded_as:
-            own = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getRawPath()
-            path = F.concat(F.lit(recorded_as.rstrip("/") + "/"), F.substring_index(path, own.rstrip("/") + "/", -1))
+        path = recorded_path(self.spark, folder, recorded_as)
         lines = (self.spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", "1000000d").text(folder)
                  .where(~is_blank(F.col("value")))
                  .select(F.col("value").alias("line"), F.struct(
