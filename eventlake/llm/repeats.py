@@ -7,7 +7,7 @@ passages.  The tree is built in parts that fit into memory.
 Suffixes are dealt out by a prefix.  To keep neighbours together, the prefix of a suffix
 doesn't begin at its first word but at its anchor: of the runs of ``PREFIX`` words in its
 first ``LEAST`` words, the one with the smallest hash.  Equal passages have equal anchors,
-so they meet in one part; and as about five suffixes in a row share an anchor, they travel
+so they meet in one part; and as about six suffixes in a row share an anchor, they travel
 as one piece of text.  Where a prefix is so frequent that its part would not fit (a notice
 on a third of all pages), it is lengthened to all ``LEAST`` words of a suffix, and the
 smallest document of each such passage is found by a pre-aggregated minimum.
@@ -25,7 +25,7 @@ repeat is removed from them, but nothing is removed for their sake.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress, count
+from itertools import chain, compress, count
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,7 @@ from eventlake.llm.text import words_of
 from eventlake.session import stored
 
 LEAST = 13
-PREFIX = 4
+PREFIX = 3
 # Pieces of text in the part of the tree that one task builds.
 GROUP = 200_000
 # Text, in bytes, by which frequent prefixes are found, at least and for each part.  It decides only how the work is dealt out.
@@ -85,7 +85,8 @@ def repeats_in(pieces: list[bytes], docs: np.ndarray, least: int = LEAST) -> tup
     """
     sizes = np.fromiter((p.count(b" ") + 1 for p in pieces), dtype=np.int64, count=len(pieces))
     names: dict[bytes, int] = {}
-    words = np.fromiter(map(names.setdefault, b" ".join(pieces).split(b" "), count()), dtype=np.int64, count=int(sizes.sum()))
+    every = chain.from_iterable(map(bytes.split, pieces))  # holds the words of one piece at a time
+    words = np.fromiter(map(names.setdefault, every, count()), dtype=np.int64, count=int(sizes.sum()))
     del names
     begin = np.cumsum(sizes) - sizes
     suffixes = sizes - least + 1
@@ -175,7 +176,7 @@ def repeated_passages(docs: DataFrame, size: int, blocks: int, least: int = LEAS
     def _dealt(held: list[tuple]) -> pa.RecordBatch:
         pieces = [p for h in held for p in h[0]]
         keys, docs, first, to = (np.concatenate([h[i] for h in held]) for i in range(1, 5))
-        order, z, rows = np.argsort(to, kind="stable"), zstandard.ZstdCompressor(level=1), []
+        order, z, rows = np.argsort(to, kind="stable"), zstandard.ZstdCompressor(level=3), []
         for part in np.split(order, np.flatnonzero(np.diff(to[order])) + 1):
             rows.append((int(to[part[0]]), z.compress(b"\n".join([pieces[i] for i in part.tolist()])),
                          z.compress(np.concatenate([keys[part], docs[part], first[part]]).tobytes())))
