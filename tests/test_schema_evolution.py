@@ -34,6 +34,20 @@ def test_fields_are_found_at_any_depth(spark):
                    "d": "string"}
 
 
+def test_lines_of_one_shape_are_read_for_types_once(spark):
+    """A thousand lines need one example; arrays of mixed kinds and odd names stand for themselves."""
+    many = spark.range(1000).selectExpr(
+        """concat('{"k":"', id, '","n":', id, ',"big":12345678901234567890,"f":1.5,"e":1e300,"o":{"STRING":null,"b":true},"t":["x"],"v":[]}') as line""")
+    odd = spark.createDataFrame([('{"a-b":[1,"x"],"c":[{"d":1},{"d":2.5}]}',), ("[1]",), ("no json",)], "line string")
+    lines = many.union(odd)
+    assert schema._examples(lines, "line", [], []).where("_json is not null").count() == 2
+    found = {r.path: (set(r.kinds), r.occurrences) for r in schema.path_kinds(lines).collect()}
+    assert found == {"k": ({"str"}, 1000), "n": ({"int"}, 1000), "big": ({"int"}, 1000), "f": ({"frac"}, 1000), "e": ({"frac"}, 1000),
+                     "o": ({"obj"}, 1000), "o.STRING": ({"null"}, 1000), "o.b": ({"bool"}, 1000), "t": ({"arr"}, 1000),
+                     "t[]": ({"str"}, 1000), "v": ({"arr"}, 1000), "a-b": ({"arr"}, 1), "a-b[]": ({"int", "str"}, 2),
+                     "c": ({"arr"}, 1), "c[]": ({"obj"}, 2), "c[].d": ({"int", "frac"}, 2)}
+
+
 def test_no_line_stops_a_refresh_and_types_wait_for_values(spark, tmp_path):
     first = ['{"event_id":"a","late":null,"empty":{},"list":[],"source_file":"mine","Run_Id":7,"_rescued_data":1}',
              '{"payload.y":1,"payload":{"y":2}}']
