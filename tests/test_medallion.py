@@ -110,6 +110,19 @@ def test_backfill_loads_batches_side_by_side(spark, monkeypatch):
     assert len([d for d in os.listdir(f"{root}/bronze/loaded") if d.startswith("batch_no=")]) == 7
 
 
+def test_compaction_of_many_batches_is_one_commit(spark):
+    """Batches loaded side by side become one folder; later ones come on top of it."""
+    files = [(i, f"file:///l/events/{i}.jsonl", T0 + i * H, [f'{{"event_id":"{i}"}}'] * 2) for i in range(1, 8)]
+    root = tempfile.mkdtemp()
+    job = Backfill(spark, root, _landing(spark, files), _runs(spark, 8), HINTS, files_per_batch=1)
+    assert job.run(stop_after=6) == 6
+    job.compact()
+    assert len([f for f in os.listdir(f"{root}/_commits") if f.endswith(".json")]) == 2
+    assert all("compact=" in f for f in job.table().inputFiles())
+    assert job.run() == 1
+    assert sorted(r.event_id for r in job.table().collect()) == sorted("1234567" * 2)
+
+
 def test_empty_landing_creates_tables(spark):
     m = Medallion(spark, tempfile.mkdtemp(), _landing(spark, FILES[:0] or [(0, "p", T0 + 100 * H, [])]), HINTS)
     m.refresh(_runs(spark, 1))
