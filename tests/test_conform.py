@@ -2,9 +2,10 @@
 
 import json
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.functions.json_conform import conform_json
+from eventlake.functions.json_conform import Conform, conform_json
 from eventlake.operators import schema as schema_ops
 from eventlake.plans.bronze import LANDING_SCHEMA
 
@@ -89,3 +90,19 @@ def test_objects_in_arrays_lose_nothing(spark):
     assert rows[0]._rescued_data is None and rows[1]._rescued_data is None
     for i, x in enumerate(misfit, len(fit)):
         assert rows[i]["items"] is None and json.loads(json.loads(rows[i]._rescued_data)["items"]) == json.loads(x), x
+
+
+def test_lines_that_fit_are_cast_at_once_to_the_same_values(spark):
+    typed = Conform(T._parse_datatype_string(
+        "struct<a:string,n:double,o:struct<t:timestamp,i:bigint>,l:array<bigint>,t:timestamp>"))
+    fitting = ['{"a":"x","n":1,"o":{"t":"2024-01-01T00:00:00Z","i":3},"l":[1,null]}', '{"n":1.5,"o":{},"t":null}', "{}",
+               '{"l":[],"t":"2024-01-01 10:00:00+02:00","o":null}']
+    # The same fields beside an unknown one are read one by one.
+    other = [line[:-1] + ("," if len(line) > 2 else "") + '"unknown":1}' for line in fitting]
+    rows = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(zip(fitting, other))], "i int, a string, b string")
+    shapes = rows.select(F.schema_of_variant(F.parse_json("a")).rlike(typed.whole.shape).alias("a"),
+                         F.schema_of_variant(F.parse_json("b")).rlike(typed.whole.shape).alias("b")).collect()
+    assert {tuple(r) for r in shapes} == {(True, False)}
+    at_once, by_field = (typed(rows.select("i", F.col(c).alias("line"))).orderBy("i").drop("line").collect() for c in "ab")
+    assert [r[:-1] for r in at_once] == [r[:-1] for r in by_field]
+    assert {r[-1] for r in at_once} == {None} and {r[-1] for r in by_field} == {'{"unknown":"1"}'}
