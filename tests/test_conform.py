@@ -31,6 +31,10 @@ CASES = [
     ('{"event_id":"m"},{"event_id":"n"}', ["$"], None),
     ('{"event_id":"m"} trailing', ["$"], None),
     ('{"event_id":"m"}]', ["$"], None),
+    ('{"event_id":"m"}} trailing', ["$"], None),
+    ('{"event_id":"m"},"h":1', ["$"], None),
+    ('{"event_id":"m"},"h":1} trailing', ["$"], None),
+    ('{"event_id":"m"},"w":{"event_id":"n"}', ["$"], None),
     ('{"event_id":"o","payload.y":1,"payload":{"y":2}}', ["payload.y"], "o"),
 ]
 
@@ -106,3 +110,19 @@ def test_lines_that_fit_are_cast_at_once_to_the_same_values(spark):
     at_once, by_field = (typed(rows.select("i", F.col(c).alias("line"))).orderBy("i").drop("line").collect() for c in "ab")
     assert [r[:-1] for r in at_once] == [r[:-1] for r in by_field]
     assert {r[-1] for r in at_once} == {None} and {r[-1] for r in by_field} == {'{"unknown":"1"}'}
+
+
+def test_rows_are_not_copied_for_each_level_of_the_schema(spark):
+    lines = spark.createDataFrame([('{"a":{"b":{"c":1}}}',)], "line string")
+
+    def projections(schema: str) -> int:
+        df = conform_json(lines, T._parse_datatype_string(schema))
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Project [")
+
+    assert projections("a struct<b:struct<c:bigint>>") == projections("a bigint")
+
+
+def test_text_after_an_object_gives_no_fields(spark):
+    # Broken lines made up for the test.
+    lines = [('{"a":1}',), ('{"b":1},"w":{"c":1}',), ('{"d":1}} {"e":1}',), ('{"f":1},"h":5} x',), ('{"g":[{"i":1}]},"w":2',)]
+    assert {r.path for r in schema_ops.path_kinds(spark.createDataFrame(lines, "line string")).collect()} == {"a"}
