@@ -13,7 +13,8 @@
   rows set aside, new keys;
 * ``_commits/`` the manifest that makes each refresh visible atomically.
 
-A refresh takes every pending scheduled run at once.  Files are assigned to
+A refresh takes every pending scheduled run at once, or a growing number of them
+if broken rules are to stop it.  Files are assigned to
 the first pending run that starts after they landed, new keys get the start
 of the first run that delivered them, so catching up on many runs in one
 pass leaves exactly the tables that refreshing run by run would.  State is
@@ -155,7 +156,24 @@ class Medallion:
     # -- refresh -------------------------------------------------------------------
 
     def refresh(self, runs: DataFrame) -> RefreshResult:
-        """Process every run of ``runs`` later than the last committed one."""
+        """Process every run of ``runs`` later than the last committed one.
+
+        If a broken rule is to stop it, it takes 1, 2, 4, ... runs at a time, so a stop
+        wastes little work on the rows of later runs.
+        """
+        if self.on_fail != "stop":
+            return self._refresh(runs)
+        last = self.state()["last_run_id"]
+        pending = runs if last is None else runs.where(F.col("run_id") > F.lit(last))
+        ids, done, taken = sorted(r.run_id for r in pending.select("run_id").collect()), 0, 1
+        result = RefreshResult(None) if ids else self._refresh(runs)
+        while done < len(ids):
+            part = self._refresh(runs.where(F.col("run_id") <= ids[min(done + taken, len(ids)) - 1]))
+            result = RefreshResult(part.batch_id, result.runs + part.runs)
+            done, taken = done + taken, 2 * taken
+        return result
+
+    def _refresh(self, runs: DataFrame) -> RefreshResult:
         st = self.state()
         pending = runs.select("run_id", "started_at")
         if st["last_run_id"] is not None:
@@ -205,7 +223,7 @@ class Medallion:
                 # The runs before it are good: they are kept, as if each run had been refreshed by itself.
                 before = pending.where(F.col("run_id") < bad.run_id)
                 if not before.isEmpty():
-                    self.refresh(before)
+                    self._refresh(before)
                 raise BrokenRulesError(bad.run_id, bad.names)
 
         # Silver: keys not stored yet; processed_at is the first run that delivered them.

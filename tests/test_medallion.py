@@ -171,6 +171,16 @@ def test_any_fail_rule_stops_the_refresh_and_rows_can_be_set_aside(spark):
     assert metrics == {1: (1, 0, 1, 0), 2: (3, 4, 1, 3), 3: (1, 0, 1, 0)}
 
 
+def test_a_stop_leaves_most_rows_of_later_runs_unread(spark):
+    later = [(i, f"file:///l/events/{i}.jsonl", T0 + (4 * i - 3) * H, ['{"event_id":"z"}'] * 5) for i in range(4, 9)]
+    root = tempfile.mkdtemp()
+    m = Medallion(spark, root, _landing(spark, BAD + later), HINTS, FAIL_RULES[1:], on_fail="stop")
+    with pytest.raises(BrokenRulesError) as e:
+        m.refresh(_runs(spark, 8))
+    assert e.value.run_id == 2
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/bronze").where("event_id = 'z'").isEmpty()
+
+
 def test_compaction_leaves_all_tables_as_they_are(spark):
     m = Medallion(spark, tempfile.mkdtemp(), _landing(spark, FILES), HINTS)
     for n in (1, 2, 3):
